@@ -13,13 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.functions.dates import (
-    date_key_format,
-    date_key_validate,
-    date_key_validate_status,
-    day_of_timestamp,
-    yyyymmdd_minus_days,
-)
+from searchlens.functions import dates
 from searchlens.plans import report, views
 from searchlens.sources.sessions import read_sessions, read_table, scan_trailing_days
 from searchlens.sources.sessions import exclude_network, filter_hostname
@@ -176,33 +170,33 @@ config_sku = _over_sessions(views.config_sku_view)
 is_search_url = _over_sessions(views.is_search_url_view)
 
 
-def date_key_format_query(spark: SparkSession, source: str) -> DataFrame:
+def date_key_format(spark: SparkSession, source: str) -> DataFrame:
     """Every distinct session date key with its ISO form."""
-    dates = sessions_table(spark, source).select("date").where(F.col("date").isNotNull()).distinct()
-    return dates.select("date", date_key_format("date").alias("iso"))
+    keys = sessions_table(spark, source).select("date").where(F.col("date").isNotNull()).distinct()
+    return keys.select("date", dates.date_key_format("date").alias("iso"))
 
 
 # --- run requests -------------------------------------------------------------
 
 
-def date_key_validate_query(spark: SparkSession, source: str) -> DataFrame:
+def date_key_validate(spark: SparkSession, source: str) -> DataFrame:
     """Each run request's raw date parameter, validated."""
     req = read_table(spark, source, "run_requests")
     return req.select(
         "request_id",
         "date_param",
-        date_key_validate_status("date_param").alias("status"),
-        date_key_validate("date_param").alias("result"),
+        dates.date_key_validate_status("date_param").alias("status"),
+        dates.date_key_validate("date_param").alias("result"),
     )
 
 
-def date_key_offset_query(spark: SparkSession, source: str) -> DataFrame:
+def date_key_offset(spark: SparkSession, source: str) -> DataFrame:
     """Each run request's default run date and retention cutoff day."""
     req = read_table(spark, source, "run_requests")
     jobs = read_table(spark, source, "job_settings").select("job_name", "total_days")
-    day = day_of_timestamp("requested_at")
+    day = dates.day_of_timestamp("requested_at")
     return req.join(jobs, "job_name", "left").select(
         "request_id",
-        yyyymmdd_minus_days(day, 1).alias("default_date"),
-        yyyymmdd_minus_days(day, F.col("total_days") + 1).alias("expire_date"),
+        dates.yyyymmdd_minus_days(day, 1).alias("default_date"),
+        dates.yyyymmdd_minus_days(day, F.col("total_days") + 1).alias("expire_date"),
     )
