@@ -9,6 +9,7 @@ statements of their own.
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -55,12 +56,21 @@ def available() -> list[str]:
     return sorted(names + ["trailing_week_kpis"])
 
 
+_REPORT_OF_DAY = re.compile(r"\{report ([0-9]{8})\}")
+
+
 def reference_sql(name: str, src: str | None = None) -> str:
-    """The DuckDB statement of query ``name`` over views named like the tables."""
+    """The DuckDB statement of query ``name`` over views named like the tables.
+
+    ``-- dated`` files state a report table after a job; ``{report D}`` in
+    them stands for the report of run date ``D`` with the default patterns.
+    """
     final_name = "search_kpis" if name == "trailing_week_kpis" else name
     final = (SQL_DIR / f"{final_name}.sql").read_text()
     if final.startswith("-- standalone"):
         return final
+    if final.startswith("-- dated"):
+        return _REPORT_OF_DAY.sub(lambda m: reference_sql("search_kpis", kept_sessions_sql(m.group(1))), final)
     if src is None:
         if name == "trailing_week_kpis":
             src = trailing_sessions_sql()
