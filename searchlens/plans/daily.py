@@ -317,3 +317,32 @@ def run_requested_refreshes_query(spark: SparkSession, source: str) -> DataFrame
         destinations,
         fresh_dir(spark, "staged-reports"),
     )
+
+
+# --- streaming forms -----------------------------------------------------------
+
+
+def stream_session_search_stats_query(spark: SparkSession, source: str) -> DataFrame:
+    """Session summaries streamed into a fresh append-only sink, read back."""
+    from searchlens.streaming.stream import start_session_search_stats_stream
+
+    sink = fresh_dir(spark, "session-search-stats")
+    q = start_session_search_stats_stream(
+        spark, source, sink, fresh_dir(spark, "checkpoint"), file_glob="web_sessions.parquet"
+    )
+    q.awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_search_kpis_query(spark: SparkSession, source: str, hostname: str = HOSTNAME,
+                             network: str = NETWORK) -> DataFrame:
+    """The report of every shard day, built from the session table as a stream."""
+    from searchlens.streaming.stream import finalize_search_kpis, start_search_kpis_stream
+
+    partials = fresh_dir(spark, "report-partials")
+    q = start_search_kpis_stream(
+        spark, source, partials, fresh_dir(spark, "checkpoint"),
+        hostname=hostname, network=network, file_glob="web_sessions.parquet",
+    )
+    q.awaitTermination()
+    return finalize_search_kpis(spark, partials)

@@ -50,6 +50,16 @@ def trailing_sessions_sql(today: str = "20260525", hostname: str = HOSTNAME, net
     )
 
 
+def every_shard_day_sql(hostname: str = HOSTNAME, network: str = NETWORK) -> str:
+    """Session rows of every shard day that pass both filters, keyed by the day."""
+    return (
+        f"SELECT * REPLACE ({_SHARD_DAY} || '|' || fullvisitorid AS fullvisitorid) FROM web_sessions WHERE "
+        f"{_SHARD_DAY} IS NOT NULL "
+        f"AND list_bool_or(list_transform(hits, lambda x: regexp_matches(x.page.hostname, {_quote(hostname)}))) "
+        f"AND NOT regexp_matches(lower(geonetwork.networklocation), {_quote(network)})"
+    )
+
+
 def available() -> list[str]:
     """Names of the queries with a reference statement."""
     names = [p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "report_base"]
@@ -71,6 +81,8 @@ def reference_sql(name: str, src: str | None = None) -> str:
         return final
     if final.startswith("-- dated"):
         return _REPORT_OF_DAY.sub(lambda m: reference_sql("search_kpis", kept_sessions_sql(m.group(1))), final)
+    if final.startswith("-- every shard day") and src is None:
+        src = every_shard_day_sql()
     if src is None:
         if name == "trailing_week_kpis":
             src = trailing_sessions_sql()

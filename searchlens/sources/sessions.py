@@ -109,8 +109,11 @@ def spread(df: DataFrame) -> DataFrame:
     The per-session work is CPU-bound and runs where the rows are read.  A
     large table already arrives in many splits and is left alone; only input
     smaller than the cluster's parallelism (a few row groups) is repartitioned,
-    so this shuffle is bounded by the small input that triggers it.
+    so this shuffle is bounded by the small input that triggers it.  Streams
+    are left alone: each micro-batch is planned on its own.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
