@@ -28,3 +28,15 @@ def null_sum(acc: Column, x: Column) -> Column:
 def null_sum_of(values: Column, dtype: str = "double") -> Column:
     """Sum an array's elements like SQL ``SUM``: NULLs ignored, NULL if none."""
     return F.aggregate(values, F.lit(None).cast(dtype), null_sum)
+
+
+def explode_computed(df, array_col: str, alias: str, *keep: str):
+    """``explode`` a computed array column without evaluating it twice.
+
+    For a plain ``explode`` Catalyst infers a ``size(array) > 0`` filter and
+    pushes it below the projection that computes the array, so an expensive
+    array expression would run twice, the first time before any
+    repartitioning.  ``explode_outer`` gets no inferred filter; dropping its
+    NULL row afterwards is exact, because computed elements are never NULL.
+    """
+    return df.select(*keep, F.explode_outer(array_col).alias(alias)).where(F.col(alias).isNotNull())

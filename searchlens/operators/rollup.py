@@ -33,8 +33,8 @@ def term_rows(sessions: DataFrame, keys: list[str]) -> DataFrame:
 
     ``sessions`` has the ``keys``, ``revenue`` and ``entries`` columns.  The
     term-less row (``search`` NULL) carries the session revenue; term rows
-    carry the entry measures.  One ``inline`` produces both, so the sessions
-    are computed once.
+    carry the entry measures.  One ``inline_outer`` produces both, so the
+    sessions are computed once.
     """
     entry_type = "struct<search:string,revenue:double,freq:bigint,click:bigint,net_revenue:double,bounce:bigint>"
     session_row = F.struct(
@@ -57,7 +57,10 @@ def term_rows(sessions: DataFrame, keys: list[str]) -> DataFrame:
         ),
     )
     rows = F.concat(F.array(session_row), entry_rows)
-    return sessions.select(*keys, F.inline(rows))
+    # inline_outer: the array always holds the session row, so the outer form
+    # yields the same rows and keeps Catalyst from inferring a filter that
+    # would compute the entries a second time.
+    return sessions.select(*keys, F.inline_outer(rows))
 
 
 def visitor_day_terms(rows: DataFrame, keys: list[str]) -> DataFrame:

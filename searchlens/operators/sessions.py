@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -332,6 +333,47 @@ def session_search(hits: Column, *, full: bool = False) -> Column:
     )
 
 
+_BUILT: dict[tuple[str, str, str, bool], Column] = {}
+
+
+def annotated_hits(hits: Column, *, full: bool = True) -> Column:
+    """Only the annotated hits of a session (see :func:`annotate`)."""
+    return let(hit_view(hits), lambda hv: let(openers(hv), lambda ops: annotate(hv, ops, full=full)))
+
+
+def session_purchases(hits: Column) -> Column:
+    """Only the purchases of a session (see :func:`purchases`)."""
+    return let(hit_view(hits), purchases)
+
+
+_BUILDERS = {
+    "search": lambda c, full: session_search(c, full=full),
+    "hits": lambda c, full: annotated_hits(c, full=full),
+    "purchases": lambda c, full: session_purchases(c),
+}
+
+
+def built(kind: str, hits: str = "hits", *, full: bool = False) -> Column:
+    """A per-session expression over column ``hits``, built once per application.
+
+    ``kind`` is ``search`` (:func:`session_search`), ``hits``
+    (:func:`annotated_hits`) or ``purchases`` (:func:`session_purchases`).
+    The expressions are large and building one issues many calls from Python
+    to the JVM; they reference the column by name only, so one built copy
+    serves every DataFrame of the same Spark application.
+    """
+    sc = SparkContext._active_spark_context
+    key = (sc.applicationId if sc is not None else "", kind, hits, full)
+    if key not in _BUILT:
+        _BUILT[key] = _BUILDERS[kind](F.col(hits), full)
+    return _BUILT[key]
+
+
+def session_search_of(hits: str = "hits", *, full: bool = False) -> Column:
+    """:func:`session_search` over column ``hits``, built once (see :func:`built`)."""
+    return built("search", hits, full=full)
+
+
 def session_revenue(totals: Column | str = "totals") -> Column:
     """Session transaction revenue in whole currency units."""
     t = F.col(totals) if isinstance(totals, str) else totals

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.operators import rollup
-from searchlens.operators.sessions import session_revenue, session_search
+from searchlens.operators.sessions import session_revenue, session_search_of
 from searchlens.schema import KPI_FIELDS
 from searchlens.sources.sessions import exclude_network, filter_hostname, scan_shard_date, spread
 
@@ -34,7 +34,7 @@ def session_summaries(sessions: DataFrame, keys: list[str] | None = None, *, ful
     Small inputs are first spread over the cluster (see :func:`spread`).
     """
     keys = keys if keys is not None else SESSION_COLUMNS
-    s = session_search(F.col("hits"), full=full)
+    s = session_search_of("hits", full=full)
     return spread(sessions).select(*keys, session_revenue().alias("revenue"), s.alias("_s")).select(
         *keys, "revenue", "_s.hits", "_s.purchases", "_s.entries"
     )

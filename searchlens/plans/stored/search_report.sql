@@ -4,6 +4,8 @@
 -- Needs the functions of searchlens.functions.sql.  Each kept session row
 -- yields one term-less row with its revenue and one row per search term;
 -- terms are summed per visitor-day and term, then gathered per visitor-day.
+-- inline_outer (the array is never empty) keeps Catalyst from inferring a
+-- filter that would compute the entries twice.
 WITH session_rows AS (
   SELECT fullvisitorid, date,
          totals.totalTransactionRevenue / 1000000D AS revenue,
@@ -16,7 +18,7 @@ WITH session_rows AS (
 term_rows AS (
   SELECT fullvisitorid, date, r.*
   FROM session_rows
-  LATERAL VIEW inline(concat(
+  LATERAL VIEW inline_outer(concat(
     array(named_struct('search', CAST(NULL AS STRING), 'revenue', revenue, 'freq', CAST(NULL AS BIGINT),
                        'click', CAST(NULL AS BIGINT), 'net_revenue', CAST(NULL AS DOUBLE), 'bounce', CAST(NULL AS BIGINT))),
     transform(entries, e -> named_struct('search', e.search, 'revenue', CAST(NULL AS DOUBLE), 'freq', e.freq,

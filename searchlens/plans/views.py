@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchlens.functions.arrays import explode_computed
 from searchlens.functions.text import config_sku, is_search_url, remove_accents, slugify
 from searchlens.operators.rollup import VISITOR_DAY
-from searchlens.operators.sessions import SEARCH_CATEGORY, PURCHASE_ACTION, session_revenue
+from searchlens.operators.sessions import SEARCH_CATEGORY, PURCHASE_ACTION, built, session_revenue
 from searchlens.plans.report import SESSION_COLUMNS, session_summaries, visitor_day_terms
 from searchlens.schema import KPI_FIELDS
 from searchlens.sources.sessions import spread
@@ -25,7 +26,8 @@ S = SESSION_COLUMNS
 
 def _annotated_hits(sessions: DataFrame) -> DataFrame:
     """One row per hit with the full per-hit annotation in column ``a``."""
-    return session_summaries(sessions, S, full=True).select(*S, F.explode("hits").alias("a"))
+    annotated = spread(sessions).select(*S, built("hits", full=True).alias("hits"))
+    return explode_computed(annotated, "hits", "a", *S)
 
 
 def _raw_hits(sessions: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def _raw_hits(sessions: DataFrame) -> DataFrame:
 
 
 def _entries(sessions: DataFrame) -> DataFrame:
-    return session_summaries(sessions, S).select(*S, F.explode("entries").alias("e"))
+    return explode_computed(session_summaries(sessions, S), "entries", "e", *S)
 
 
 # --- per session row -------------------------------------------------------
@@ -99,14 +101,17 @@ def clicked_sku_sets(sessions: DataFrame) -> DataFrame:
 
 def clicked_purchases(sessions: DataFrame) -> DataFrame:
     """Per session row, term and purchased configurable SKU that was clicked under it."""
-    return _entries(sessions).select(*S, F.col("e.search").alias("search"), F.inline("e.matched")).select(
-        *S, "search", "sku", "revenue"
+    e = _entries(sessions).select(*S, F.col("e.search").alias("search"), F.col("e.matched").alias("matched"))
+    return explode_computed(e, "matched", "m", *S, "search").select(
+        *S, "search", F.col("m.sku").alias("sku"), F.col("m.revenue").alias("revenue")
     )
 
 
 def purchases_by_sku(sessions: DataFrame) -> DataFrame:
     """Per session row and configurable SKU: purchased revenue in whole units."""
-    return session_summaries(sessions, S).select(*S, F.inline("purchases"))
+    bought = spread(sessions).select(*S, built("purchases").alias("purchases"))
+    p = explode_computed(bought, "purchases", "p", *S)
+    return p.select(*S, F.col("p.sku").alias("sku"), F.col("p.revenue").alias("revenue"))
 
 
 # --- per hit -----------------------------------------------------------------

@@ -103,6 +103,11 @@ def exclude_network(sessions: DataFrame, pattern: str) -> DataFrame:
     return sessions.where(~net.rlike(pattern))
 
 
+#: Tasks per core when spreading a small input: session cost varies with its
+#: length, so several smaller tasks per core even out a few long sessions.
+TASKS_PER_CORE = 4
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster when the scan yields fewer tasks than cores.
 
@@ -114,9 +119,9 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores * TASKS_PER_CORE)
     return df
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from searchlens.functions.arrays import explode_computed
 from searchlens.operators import rollup
 from searchlens.operators.rollup import results_struct
 from searchlens.plans.report import SESSION_COLUMNS, FLAT_REPORT_COLUMNS, session_summaries
@@ -65,7 +66,7 @@ def start_session_search_stats_stream(
     stream = read_session_stream(spark, source_path, max_files_per_trigger, file_glob)
     summaries = session_summaries(stream, SESSION_COLUMNS)
     e = F.col("e")
-    rows = summaries.select(*SESSION_COLUMNS, F.explode("entries").alias("e")).select(
+    rows = explode_computed(summaries, "entries", "e", *SESSION_COLUMNS).select(
         *SESSION_COLUMNS,
         e["search"].alias("search"),
         e["freq"].alias("freq"),
