@@ -77,6 +77,12 @@ def approx_term_visitors(spark: SparkSession, source: str, run_date: str = RUN_D
     return views.approx_term_visitors(_kept_terms(spark, source, run_date, hostname, network))
 
 
+def top_search_terms(spark: SparkSession, source: str, run_date: str = RUN_DATE,
+                     hostname: str = HOSTNAME, network: str = NETWORK, k: int = 10) -> DataFrame:
+    """The ``k`` most-visited search terms of each date of the report."""
+    return views.top_search_terms(_kept_terms(spark, source, run_date, hostname, network), k)
+
+
 def day_kpi_totals(spark: SparkSession, source: str, run_date: str = RUN_DATE,
                    hostname: str = HOSTNAME, network: str = NETWORK) -> DataFrame:
     """The report summed per date."""
@@ -164,6 +170,7 @@ searched_hits = _over_sessions(views.searched_hits)
 search_clicks = _over_sessions(views.search_clicks)
 search_bounces = _over_sessions(views.search_bounces)
 hit_search_annotations = _over_sessions(views.hit_search_annotations)
+search_segments_window = _over_sessions(views.search_segments_window)
 remove_accents = _over_sessions(views.remove_accents_view)
 slugify = _over_sessions(views.slugify_view)
 config_sku = _over_sessions(views.config_sku_view)

@@ -10,7 +10,7 @@ and repeated session rows give repeated output rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.arrays import explode_computed
@@ -206,6 +206,14 @@ def hit_search_annotations(sessions: DataFrame) -> DataFrame:
     )
 
 
+def search_segments_window(sessions: DataFrame) -> DataFrame:
+    """Every hit's segment, phrase and slug, by window functions over flat hits."""
+    from searchlens.operators.hits import flat_hits, segment_hits
+
+    seg = segment_hits(flat_hits(sessions, S))
+    return seg.select(*S, "hitNumber", "segment", "phrase", "search")
+
+
 # --- per distinct value ------------------------------------------------------
 
 
@@ -317,6 +325,21 @@ def approx_term_visitors(terms: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
+def top_search_terms(terms: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
+    """The ``k`` most-visited terms of each date, by visitors then term.
+
+    Ranked in two steps so no task holds every term of a day: the top ``k``
+    of each of ``buckets`` hash buckets of terms, then the top ``k`` of those.
+    The order is total, so the result is exact.
+    """
+    totals = search_term_day_totals(terms).withColumn("bucket", F.pmod(F.hash("search"), F.lit(buckets)))
+    order = [F.col("visitors").desc(), F.col("search").asc()]
+    first = totals.withColumn("r", F.row_number().over(Window.partitionBy("date", "bucket").orderBy(*order)))
+    best = first.where(F.col("r") <= k).drop("r", "bucket")
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("date").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select("date", "rank", "search", "visitors", "freq", "clicks", "net_revenue", "bounce")
+
+
 def day_kpi_totals(report_by_visitor: DataFrame) -> DataFrame:
     """Per date of the report: visitor-days, searchers, converters and revenues."""
     def ones(c: str):
