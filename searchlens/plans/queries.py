@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions import dates
 from searchlens.plans import report, views
+from searchlens.sources import sessions as src
 from searchlens.sources.sessions import read_sessions, read_table, scan_trailing_days
 from searchlens.sources.sessions import exclude_network, filter_hostname
 
@@ -31,6 +32,50 @@ def sessions_table(spark: SparkSession, source: str, *, narrow: bool = True) ->
     return read_sessions(spark, f"{source.rstrip('/')}/web_sessions.parquet", narrow=narrow)
 
 
+# --- scans and session filters ------------------------------------------------
+#
+# Each returns whole session rows (every declared column), so they can feed
+# any later step.  Filters are plain ``where`` clauses over the scan, so Spark
+# pushes the ``shard_name`` tests down to the Parquet reader.
+
+
+def scan_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """Every session row of the table, read with the declared session schema."""
+    return sessions_table(spark, source, narrow=False)
+
+
+def scan_shard_date(spark: SparkSession, source: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The session rows of every shard (daily and intraday) of ``run_date``."""
+    return src.scan_shard_date(scan_sessions(spark, source), run_date)
+
+
+def scan_trailing_days(spark: SparkSession, source: str, today: str = "20260525", days: int = 7) -> DataFrame:
+    """The session rows of the ``days`` shard days before ``today``."""
+    return src.scan_trailing_days(scan_sessions(spark, source), today, days)
+
+
+def filter_hostname(spark: SparkSession, source: str, hostname: str = HOSTNAME) -> DataFrame:
+    """Every session with at least one hit on a host matching ``hostname``."""
+    return src.filter_hostname(scan_sessions(spark, source), hostname)
+
+
+def exclude_network(spark: SparkSession, source: str, network: str = NETWORK) -> DataFrame:
+    """Every session whose lowercased network name does not match ``network``."""
+    return src.exclude_network(scan_sessions(spark, source), network)
+
+
+def union_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """The daily-export shards and the intraday shards, stacked as two inputs.
+
+    Exports keep a day's finished sessions and its intraday sessions in
+    separately named shards; a report over both reads them as one table.
+    Repeated rows stay repeated.
+    """
+    rows = scan_sessions(spark, source)
+    intraday = F.col("shard_name").contains("_intraday_")
+    return src.union_sessions(rows.where(~intraday), rows.where(intraday))
+
+
 # --- the report -------------------------------------------------------------
 
 
