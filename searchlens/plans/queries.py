@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from searchlens.functions import dates
 from searchlens.plans import report, views
 from searchlens.sources import sessions as src
-from searchlens.sources.sessions import read_sessions, read_table, scan_trailing_days
-from searchlens.sources.sessions import exclude_network, filter_hostname
+from searchlens.sources.sessions import read_sessions, read_table
 
 #: The shop's daily job settings, used as defaults.
 RUN_DATE = "20260517"
@@ -94,8 +93,8 @@ def search_kpis_by_visitor(spark: SparkSession, source: str, run_date: str = RUN
 def trailing_week_kpis(spark: SparkSession, source: str, today: str = "20260525",
                        hostname: str = HOSTNAME, network: str = NETWORK) -> DataFrame:
     """The search report over the seven shard days before ``today``."""
-    s = scan_trailing_days(sessions_table(spark, source), today)
-    rows = report.search_kpis_by_visitor(exclude_network(filter_hostname(s, hostname), network))
+    s = src.scan_trailing_days(sessions_table(spark, source), today)
+    rows = report.search_kpis_by_visitor(src.exclude_network(src.filter_hostname(s, hostname), network))
     return rows.select(*report.FLAT_REPORT_COLUMNS)
 
 
