@@ -127,6 +127,18 @@ def top_search_terms(spark: SparkSession, source: str, run_date: str = RUN_DATE,
     return views.top_search_terms(_kept_terms(spark, source, run_date, hostname, network), k)
 
 
+def session_search_funnel(spark: SparkSession, source: str, run_date: str = RUN_DATE,
+                          hostname: str = HOSTNAME, network: str = NETWORK) -> DataFrame:
+    """Per date of the run's kept sessions: sessions at each step from search to purchase."""
+    kept = report.kept_sessions(sessions_table(spark, source), run_date, hostname, network)
+    return views.session_search_funnel(kept)
+
+
+def search_term_trend(spark: SparkSession, source: str, days: int = 7) -> DataFrame:
+    """Per run date and term of the stored report history, with a running visitor total."""
+    return views.search_term_trend(read_table(spark, source, "search_kpi_history"), days)
+
+
 def day_kpi_totals(spark: SparkSession, source: str, run_date: str = RUN_DATE,
                    hostname: str = HOSTNAME, network: str = NETWORK) -> DataFrame:
     """The report summed per date."""

@@ -340,6 +340,76 @@ def top_search_terms(terms: DataFrame, k: int = 10, buckets: int = 64) -> DataFr
     return ranked.where(F.col("rank") <= k).select("date", "rank", "search", "visitors", "freq", "clicks", "net_revenue", "bounce")
 
 
+#: Action type of an add-to-cart hit.
+ADD_TO_CART_ACTION = "3"
+
+
+def session_search_funnel(sessions: DataFrame) -> DataFrame:
+    """Per date: how many sessions searched, clicked a result, carted and bought.
+
+    ``searched`` sessions have a labelled search; ``clicked`` ones a click on a
+    search's results page; ``added_to_cart`` ones an add-to-cart hit;
+    ``bought`` ones a purchase hit; ``search_bought`` ones bought a product
+    they clicked under a search.  Each step is a per-session flag counted in
+    one aggregation on ``date``, combined before the shuffle.
+    """
+    def any_action(code: str):
+        return F.coalesce(F.exists("hits", lambda h: h["ecommerceAction"]["action_type"] == code), F.lit(False))
+
+    flagged = sessions.select("date", "totals", "hits", any_action(ADD_TO_CART_ACTION).alias("carted"),
+                              any_action(PURCHASE_ACTION).alias("bought"))
+    per_session = session_summaries(flagged, ["date", "carted", "bought"])
+
+    def n(cond):
+        return F.count(F.when(cond, 1))
+
+    entries = F.col("entries")
+    return per_session.groupBy("date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        n(F.size(entries) > 0).alias("searched"),
+        n(F.exists(entries, lambda e: e["click"] == 1)).alias("clicked"),
+        n(F.col("carted")).alias("added_to_cart"),
+        n(F.col("bought")).alias("bought"),
+        n(F.exists(entries, lambda e: e["net_revenue"] > 0)).alias("search_bought"),
+    )
+
+
+def search_term_trend(history: DataFrame, days: int = 7) -> DataFrame:
+    """Per run date and term of the stored report: visitors, measures and a running total.
+
+    ``visitors`` counts report rows (visitor-days) listing the term, once per
+    row even if the row lists it twice; ``freq``, ``clicks``,
+    ``net_revenue`` and ``bounce`` are summed.  ``visitors_{days}d`` sums the
+    term's visitors over the run dates of the ``days`` days ending at the row.
+
+    A row's terms are sorted so repeats sit side by side and the first of
+    each is marked, which counts a term once per row without a row key or a
+    second aggregation.  The running total is a window over the aggregated
+    rows, one per run date and term, so its partitions stay as small as the
+    retained history however many visitors a term has.
+    """
+    sd = F.array_sort(F.col("results.search_data"))
+
+    def marked(arr):
+        return F.transform(arr, lambda e, i: F.struct(
+            e["search"].alias("search"), e["freq"].alias("freq"), e["clicks"].alias("clicks"),
+            e["net_revenue"].alias("net_revenue"), e["bounce"].alias("bounce"),
+            ((i == 0) | ~arr[i - 1]["search"].eqNullSafe(e["search"])).alias("first"),
+        ))
+
+    elements = explode_computed(history.select("run_date", marked(sd).alias("m")), "m", "e", "run_date")
+    totals = elements.groupBy("run_date", F.col("e.search").alias("search")).agg(
+        F.count(F.when(F.col("e.first"), 1)).alias("visitors"),
+        F.sum("e.freq").alias("freq"),
+        F.sum("e.clicks").alias("clicks"),
+        F.sum("e.net_revenue").alias("net_revenue"),
+        F.sum("e.bounce").alias("bounce"),
+    )
+    day = F.datediff(F.to_date("run_date", "yyyyMMdd"), F.lit("1970-01-01").cast("date"))
+    running = Window.partitionBy("search").orderBy(day).rangeBetween(-(days - 1), 0)
+    return totals.withColumn(f"visitors_{days}d", F.sum("visitors").over(running))
+
+
 def day_kpi_totals(report_by_visitor: DataFrame) -> DataFrame:
     """Per date of the report: visitor-days, searchers, converters and revenues."""
     def ones(c: str):
