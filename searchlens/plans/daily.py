@@ -23,6 +23,7 @@ from searchlens.functions.dates import date_key_validate_status, day_of_timestam
 from searchlens.plans import report
 from searchlens.plans.queries import HOSTNAME, NETWORK, RUN_DATE, sessions_table
 from searchlens.runtime import fresh_dir
+from searchlens.schema import RESULTS
 from searchlens.sinks.report_table import DayExistsError, ReportTable
 from searchlens.sources.sessions import exclude_network, filter_hostname, read_table, shard_suffix
 
@@ -95,21 +96,35 @@ def backfill_days(
     *,
     hostname: str = HOSTNAME,
     network: str = NETWORK,
+    work_dir: str | None = None,
 ) -> list[str]:
     """Write every run date from ``first`` to ``last`` that holds no rows yet.
 
-    Each day is its own atomic write, so a rerun after a stop redoes only the
-    days that did not finish.  Returns the days written.
+    The reports of all missing days are computed in one pass over the
+    sessions and staged in ``work_dir`` (a new folder under the cluster's
+    shared folder by default), so the session table is read once however
+    long the range.  Each day is then moved in as its own atomic write, so a
+    rerun after a stop redoes only the days that did not finish.  Returns the
+    days written.
     """
-    done = []
+    held = set(dest.days())
+    missing = []
     day = _parse(first)
     while day <= _parse(last):
         key = day.strftime("%Y%m%d")
-        if not dest.has_rows(key):
-            dest.write_day(key, report.search_kpis(sessions, key, hostname, network, flat=False))
-            done.append(key)
+        if key not in held:
+            missing.append(key)
         day += timedelta(days=1)
-    return done
+    if not missing:
+        return []
+    spark = sessions.sparkSession
+    work_dir = work_dir or fresh_dir(spark, "staged-backfill")
+    staged_reports(sessions, [("backfill", hostname, network, missing)]).drop("job_name") \
+        .write.partitionBy("run_date").parquet(work_dir)
+    staged = read_staged(spark, work_dir)
+    for key in missing:
+        dest.write_day(key, staged.where(F.col("run_date") == key).select("date", "user_revenue", "results"))
+    return missing
 
 
 # --- replaying the trigger log ---------------------------------------------
@@ -176,6 +191,18 @@ def staged_reports(sessions: DataFrame, wanted: list[tuple[str, str, str, list[s
     return rows.select("job_name", "run_date", "date", "user_revenue", results_struct(rows))
 
 
+def read_staged(spark: SparkSession, path: str, keys: list[str] | None = None) -> DataFrame:
+    """Staged reports written partitioned by ``keys`` and ``run_date``, read back.
+
+    The schema is declared, so partition values stay text and a staging
+    folder that received no rows reads as an empty table.
+    """
+    fields = [T.StructField("date", T.StringType()), T.StructField("user_revenue", T.DoubleType()),
+              T.StructField("results", RESULTS)]
+    fields += [T.StructField(k, T.StringType()) for k in [*(keys or []), "run_date"]]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def run_requested_refreshes(
     spark: SparkSession,
     sessions: DataFrame,
@@ -209,8 +236,7 @@ def run_requested_refreshes(
     counts: dict[tuple[str, str], int] = {}
     if staged is not None:
         staged.write.partitionBy("job_name", "run_date").parquet(work_dir)
-        staged = spark.read.parquet(work_dir)
-        staged = staged.withColumn("run_date", F.col("run_date").cast("string"))
+        staged = read_staged(spark, work_dir, ["job_name"])
         for c in staged.groupBy("job_name", "run_date").count().collect():
             counts[(c.job_name, c.run_date)] = c["count"]
 
