@@ -134,6 +134,13 @@ def session_search_funnel(spark: SparkSession, source: str, run_date: str = RUN_
     return views.session_search_funnel(kept)
 
 
+def search_refinements(spark: SparkSession, source: str, run_date: str = RUN_DATE,
+                        hostname: str = HOSTNAME, network: str = NETWORK) -> DataFrame:
+    """Per date of the run's kept sessions: searches followed by a different search."""
+    kept = report.kept_sessions(sessions_table(spark, source), run_date, hostname, network)
+    return views.search_refinements(kept)
+
+
 def search_term_trend(spark: SparkSession, source: str, days: int = 7) -> DataFrame:
     """Per run date and term of the stored report history, with a running visitor total."""
     return views.search_term_trend(read_table(spark, source, "search_kpi_history"), days)

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlens.functions.arrays import explode_computed
+from searchlens.functions.arrays import explode_computed, let
 from searchlens.functions.text import config_sku, is_search_url, remove_accents, slugify
 from searchlens.operators.rollup import VISITOR_DAY
-from searchlens.operators.sessions import SEARCH_CATEGORY, PURCHASE_ACTION, built, session_revenue
+from searchlens.operators.sessions import SEARCH_CATEGORY, PURCHASE_ACTION, built, hit_view, session_revenue
 from searchlens.plans.report import SESSION_COLUMNS, session_summaries, visitor_day_terms
 from searchlens.schema import KPI_FIELDS
 from searchlens.sources.sessions import spread
@@ -374,6 +374,42 @@ def session_search_funnel(sessions: DataFrame) -> DataFrame:
     )
 
 
+def search_refinements(sessions: DataFrame) -> DataFrame:
+    """Per date: how often one search term is followed by a different one.
+
+    Within a session, the labelled searches are taken in hit order (hit
+    number, missing numbers first, then position) and each is paired with
+    the next; a pair whose two slugs differ is a refinement.  Per date and
+    ``(from_search, to_search)``: ``refinements`` counts the pairs and
+    ``sessions`` the session rows with at least one.
+
+    Everything up to the pairs happens inside the session's row; the pairs
+    are sorted so each session's first copy of a pair can be marked, and one
+    aggregation, combined before its shuffle, counts both.
+    """
+    def ordered(hv):
+        searches = F.filter(hv, lambda x: x["is_search"] & x["label"].isNotNull())
+        return F.sort_array(F.transform(searches, lambda x: F.struct(
+            x["hn"].alias("hn"), x["pos"].alias("pos"), slugify(x["label"]).alias("slug"))))
+
+    def pairs(seq):
+        steps = F.transform(seq, lambda e, i: F.when(i > 0, F.struct(
+            seq[i - 1]["slug"].alias("from_search"), e["slug"].alias("to_search"))))
+        return F.sort_array(F.filter(steps, lambda p: p.isNotNull() & (p["from_search"] != p["to_search"])))
+
+    def marked(ps):
+        return F.transform(ps, lambda p, i: F.struct(
+            p["from_search"].alias("from_search"), p["to_search"].alias("to_search"),
+            ((i == 0) | ~ps[i - 1].eqNullSafe(p)).alias("first")))
+
+    per_session = let(let(let(hit_view(F.col("hits")), ordered), pairs), marked)
+    rows = explode_computed(spread(sessions).select("date", per_session.alias("r")), "r", "p", "date")
+    return rows.groupBy("date", F.col("p.from_search").alias("from_search"), F.col("p.to_search").alias("to_search")).agg(
+        F.count(F.lit(1)).alias("refinements"),
+        F.count(F.when(F.col("p.first"), 1)).alias("sessions"),
+    )
+
+
 def search_term_trend(history: DataFrame, days: int = 7) -> DataFrame:
     """Per run date and term of the stored report: visitors, measures and a running total.
 

@@ -1,4 +1,4 @@
-"""The search funnel and the per-term trend on small rows built here.
+"""The search funnel, the per-term trend and search refinements on small rows built here.
 
 Each is checked against a brute-force count written out in Python, with odd
 rows: a term listed twice in one stored row, NULL terms, empty search data,
@@ -107,3 +107,27 @@ def test_funnel_counts_sessions_at_each_step(spark):
         ("20260510", 5, 3, 2, 2, 3, 2),
         ("20260511", 2, 1, 0, 1, 0, 0),
     }
+
+
+def test_refinements_pair_each_search_with_the_next(spark):
+    # Made-up visits: searches in hit order, with a NULL hit number (first),
+    # a search with no label (skipped), a repeated term (not a refinement) and
+    # the same pair twice in one session (one session, two refinements).
+    one = session("1", 1, "20260510", None, [
+        hit(3, "/", "Botas"),
+        hit(None, "/", "casaco"),
+        hit(4, "/", None, category="search"),
+        hit(5, "/", "botas"),
+        hit(6, "/", "Casaco"),
+        hit(7, "/", "botas"),
+        hit(8, "/search?q=botas"),
+    ])
+    two = session("2", 1, "20260510", None, [hit(1, "/", "casaco"), hit(2, "/", "botas")])
+    three = session("3", 1, "20260511", None, [hit(1, "/", "Tênis"), hit(2, "/", "tenis")])
+    rows = [one, two, two, three, session("4", 1, "20260511", None, None)]
+    got = {tuple(r) for r in views.search_refinements(sessions_df(spark, rows)).collect()}
+    # one: casaco, botas, botas, casaco, botas -> (casaco, botas) x2, (botas, casaco) x1
+    assert got == {
+        ("20260510", "casaco", "botas", 4, 3),
+        ("20260510", "botas", "casaco", 1, 1),
+    }
