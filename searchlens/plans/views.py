@@ -404,7 +404,8 @@ def search_refinements(sessions: DataFrame) -> DataFrame:
 
     per_session = let(let(let(hit_view(F.col("hits")), ordered), pairs), marked)
     rows = explode_computed(spread(sessions).select("date", per_session.alias("r")), "r", "p", "date")
-    return rows.groupBy("date", F.col("p.from_search").alias("from_search"), F.col("p.to_search").alias("to_search")).agg(
+    pair = [F.col("p.from_search").alias("from_search"), F.col("p.to_search").alias("to_search")]
+    return rows.groupBy("date", *pair).agg(
         F.count(F.lit(1)).alias("refinements"),
         F.count(F.when(F.col("p.first"), 1)).alias("sessions"),
     )
