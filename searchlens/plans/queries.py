@@ -141,6 +141,13 @@ def search_refinements(spark: SparkSession, source: str, run_date: str = RUN_DAT
     return views.search_refinements(kept)
 
 
+def search_no_click_terms(spark: SparkSession, source: str, run_date: str = RUN_DATE,
+                          hostname: str = HOSTNAME, network: str = NETWORK) -> DataFrame:
+    """Per date and term of the run's kept sessions: searching sessions without a result click."""
+    kept = report.kept_sessions(sessions_table(spark, source), run_date, hostname, network)
+    return views.search_no_click_terms(kept)
+
+
 def search_term_trend(spark: SparkSession, source: str, days: int = 7) -> DataFrame:
     """Per run date and term of the stored report history, with a running visitor total."""
     return views.search_term_trend(read_table(spark, source, "search_kpi_history"), days)

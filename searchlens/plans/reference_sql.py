@@ -21,7 +21,7 @@ _SHARD_DAY = "CASE WHEN regexp_matches(shard_name, '.*_([0-9]+)') THEN regexp_ex
 _SHARD_DAY_AT_END = "CASE WHEN regexp_matches(shard_name, '.*_([0-9]+)$') THEN regexp_extract(shard_name, '.*_([0-9]+)$', 1) END"
 
 #: Queries over the kept sessions of one run date; the rest use every row.
-KEPT_QUERIES = {"search_kpis", "top_search_terms", "session_search_funnel", "search_refinements", "parameterized_sql", "search_kpis_by_visitor", "search_data_flat", "search_term_day_totals", "day_kpi_totals"}
+KEPT_QUERIES = {"search_kpis", "top_search_terms", "session_search_funnel", "search_refinements", "search_no_click_terms", "parameterized_sql", "search_kpis_by_visitor", "search_data_flat", "search_term_day_totals", "day_kpi_totals"}
 
 
 def _quote(text: str) -> str:

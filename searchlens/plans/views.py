@@ -411,6 +411,23 @@ def search_refinements(sessions: DataFrame) -> DataFrame:
     )
 
 
+def search_no_click_terms(sessions: DataFrame) -> DataFrame:
+    """Per date and term: sessions that searched it and those that never clicked a result.
+
+    ``sessions`` counts session rows with the term; ``no_click`` those whose
+    entry for it has no click on its results page; ``no_click_rate`` their
+    share.  A high share marks a term whose results do not match what
+    shoppers look for.  One aggregation of per-session entries, combined
+    before its shuffle.
+    """
+    entries = explode_computed(session_summaries(sessions, ["date"]), "entries", "e", "date")
+    counts = entries.groupBy("date", F.col("e.search").alias("search")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(F.col("e.click") == 0, 1)).alias("no_click"),
+    )
+    return counts.withColumn("no_click_rate", F.col("no_click") / F.col("sessions"))
+
+
 def search_term_trend(history: DataFrame, days: int = 7) -> DataFrame:
     """Per run date and term of the stored report: visitors, measures and a running total.
 

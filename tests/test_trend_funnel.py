@@ -1,4 +1,4 @@
-"""The search funnel, the per-term trend and search refinements on small rows built here.
+"""The search funnel, term trend, refinements and no-click terms on small rows built here.
 
 Each is checked against a brute-force count written out in Python, with odd
 rows: a term listed twice in one stored row, NULL terms, empty search data,
@@ -131,3 +131,17 @@ def test_refinements_pair_each_search_with_the_next(spark):
         ("20260510", "casaco", "botas", 4, 3),
         ("20260510", "botas", "casaco", 1, 1),
     }
+
+
+def test_no_click_terms_count_sessions_without_a_result_click(spark):
+    # Made-up visits: "botas" clicked once out of three sessions, "casaco" never.
+    clicked = session("1", 1, "20260510", None, [hit(1, "/", "botas"), hit(2, "/busca?q=botas", products=click("b1"))])
+    looked = session("2", 1, "20260510", None, [hit(1, "/", "Botas"), hit(2, "/busca?q=botas", products=show("b1"))])
+    both = session("3", 1, "20260510", None, [
+        hit(1, "/", "casaco"),
+        hit(2, "/p/c1", products=click("c1")),
+        hit(3, "/", "botas"),
+    ])
+    rows = [clicked, looked, both, session("4", 1, "20260510", None, None)]
+    got = {tuple(r) for r in views.search_no_click_terms(sessions_df(spark, rows)).collect()}
+    assert got == {("20260510", "botas", 3, 2, 2 / 3), ("20260510", "casaco", 1, 1, 1.0)}
