@@ -40,11 +40,6 @@ PURCHASE_ACTION = "6"
 MONEY_SCALE = 1e6
 
 
-def hn_le(a: Column, b: Column) -> Column:
-    """``a <= b`` for hit numbers, NULL being lowest and equal to NULL."""
-    return a.isNull() | (b.isNotNull() & (a <= b))
-
-
 def hit_view(hits: Column) -> Column:
     """Each hit as ``struct<pos, hn, pp, is_search, label, act_type, product>``.
 

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from searchlens.functions.dates import date_key_validate_status, day_of_timestamp, yyyymmdd_minus_days
+from searchlens.operators.rollup import results_struct
 from searchlens.plans import report
 from searchlens.plans.queries import HOSTNAME, NETWORK, RUN_DATE, sessions_table
 from searchlens.runtime import fresh_dir
 from searchlens.schema import RESULTS
 from searchlens.sinks.report_table import DayExistsError, ReportTable
-from searchlens.sources.sessions import exclude_network, filter_hostname, read_table, shard_suffix
+from searchlens.sources.sessions import has_hostname, in_network, in_shard_days, read_table, shard_suffix
 
 TODAY = "20260518"
 RETENTION_DAYS = 21
@@ -170,24 +171,20 @@ def plan_requests(requests: DataFrame, jobs: DataFrame) -> DataFrame:
 def staged_reports(sessions: DataFrame, wanted: list[tuple[str, str, str, list[str]]]) -> DataFrame:
     """Reports of several jobs and run dates in one pass over the sessions.
 
-    ``wanted`` lists ``(job_name, hostname, network, run_dates)``.  Returns
+    ``wanted`` lists ``(job_name, hostname, network, run_dates)``.  Every
+    session is read once and copied for each job that keeps it.  Returns
     ``job_name``, ``run_date``, ``date``, ``user_revenue`` and ``results``,
     one row per job, run date and visitor-day.
     """
     keys = ["job_name", "run_date", "fullvisitorid", "date"]
-    parts = []
-    for job, host, net, days in wanted:
-        picked = sessions.withColumn("run_date", shard_suffix("shard_name")).where(F.col("run_date").isin(days))
-        kept = exclude_network(filter_hostname(picked, host), net).withColumn("job_name", F.lit(job))
-        parts.append(kept)
-    if not parts:
-        return None
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    rows = report.search_kpis_by_visitor(union, keys)
-    from searchlens.operators.rollup import results_struct
-
+    jobs = [
+        F.when(in_shard_days(days) & has_hostname(host) & ~in_network(network), F.lit(job))
+        for job, host, network, days in wanted
+    ]
+    every_day = sorted({day for *_, days in wanted for day in days})
+    picked = sessions.where(in_shard_days(every_day)).withColumn("run_date", shard_suffix("shard_name"))
+    kept = picked.withColumn("job_name", F.explode(F.array_compact(F.array(*jobs))))
+    rows = report.search_kpis_by_visitor(kept, keys)
     return rows.select("job_name", "run_date", "date", "user_revenue", results_struct(rows))
 
 
@@ -219,50 +216,49 @@ def run_requested_refreshes(
     ``exists``; otherwise the day is written (``ran``, with its row count),
     becomes held even with zero rows, and the job's expiry day is removed.
 
-    The reports of every candidate day are computed first, in one pass over
-    the sessions, and written to ``work_dir``; the replay then only moves
-    partitions, in order, since each decision depends on the ones before.
-    The trigger log is small (one request per job and day), so the decisions
-    are made on the driver.
+    What happens to a request depends only on the log and the days held, so
+    that is decided first, on the driver: the log is small (one request per
+    job and day).  Then the reports of the days to write are computed in one
+    pass over the sessions, into ``work_dir``, and moved in one by one.
     """
     plan = plan_requests(requests, jobs).orderBy("requested_at", "request_id").collect()
-    candidates: dict[str, tuple[str, str, set[str]]] = {}
+    held = {job: set(dest.days()) for job, dest in destinations.items()}
+    decided = []
+    wanted: dict[str, tuple[str, str, set[str]]] = {}
     for r in plan:
-        if r.known and r.date_status != "invalid":
-            entry = candidates.setdefault(r.job_name, (r.hostname_pattern, r.network_pattern, set()))
-            entry[2].add(r.run_date)
-    wanted = [(job, h, n, sorted(days)) for job, (h, n, days) in sorted(candidates.items())]
-    staged = staged_reports(sessions, wanted)
+        if not r.known:
+            decided.append((r, None, "unknown_job"))
+        elif r.date_status == "invalid":
+            decided.append((r, None, "invalid_date"))
+        elif r.run_date in held[r.job_name]:
+            decided.append((r, r.run_date, "exists"))
+        else:
+            decided.append((r, r.run_date, "ran"))
+            wanted.setdefault(r.job_name, (r.hostname_pattern, r.network_pattern, set()))[2].add(r.run_date)
+            held[r.job_name].add(r.run_date)
+            held[r.job_name].discard(r.expire_date)
+
     counts: dict[tuple[str, str], int] = {}
-    if staged is not None:
-        staged.write.partitionBy("job_name", "run_date").parquet(work_dir)
+    if wanted:
+        reports = staged_reports(sessions, [(job, h, n, sorted(days)) for job, (h, n, days) in sorted(wanted.items())])
+        reports.write.partitionBy("job_name", "run_date").parquet(work_dir)
         staged = read_staged(spark, work_dir, ["job_name"])
         for c in staged.groupBy("job_name", "run_date").count().collect():
             counts[(c.job_name, c.run_date)] = c["count"]
 
-    held = {job: set(dest.days()) for job, dest in destinations.items()}
     out = []
-    for r in plan:
-        if not r.known:
-            out.append((r.request_id, r.job_name, None, "unknown_job", None, None))
-            continue
-        if r.date_status == "invalid":
-            out.append((r.request_id, r.job_name, None, "invalid_date", None, None))
-            continue
-        days = held[r.job_name]
-        if r.run_date in days:
-            out.append((r.request_id, r.job_name, r.run_date, "exists", None, None))
+    for r, day, status in decided:
+        if status != "ran":
+            out.append((r.request_id, r.job_name, day, status, None, None))
             continue
-        n = counts.get((r.job_name, r.run_date), 0)
+        n = counts.get((r.job_name, day), 0)
         dest = destinations[r.job_name]
         if n:
-            day_rows = staged.where((F.col("job_name") == r.job_name) & (F.col("run_date") == r.run_date))
-            dest.write_day(r.run_date, day_rows.select("date", "user_revenue", "results"))
-        days.add(r.run_date)
+            day_rows = staged.where((F.col("job_name") == r.job_name) & (F.col("run_date") == day))
+            dest.write_day(day, day_rows.select("date", "user_revenue", "results"))
         if r.expire_date is not None:
             dest.drop_day(r.expire_date)
-            days.discard(r.expire_date)
-        out.append((r.request_id, r.job_name, r.run_date, "ran", n, r.expire_date))
+        out.append((r.request_id, r.job_name, day, status, n, r.expire_date))
     return spark.createDataFrame(out, REPLAY_SCHEMA)
 
 

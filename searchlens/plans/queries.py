@@ -10,11 +10,14 @@ returns a DataFrame.  Parameters default to the shop's daily job: run date
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions import dates
 from searchlens.plans import report, views
+from searchlens.schema import sessions_schema_with
 from searchlens.sources import sessions as src
 from searchlens.sources.sessions import read_sessions, read_table
 
@@ -24,11 +27,19 @@ HOSTNAME = r"vendamais\.example"
 NETWORK = "office|cloud host"
 
 
-def sessions_table(spark: SparkSession, source: str, *, narrow: bool = True) -> DataFrame:
-    """The session table of ``source``, read with its declared schema."""
+def sessions_table(
+    spark: SparkSession, source: str, *, narrow: bool = True, hit_fields: Sequence[str] = ()
+) -> DataFrame:
+    """The session table of ``source``, read with its declared schema.
+
+    ``hit_fields`` names the only fields of a hit to read, such as
+    ``product.isClick``; Spark cannot find that out by itself through an
+    exploded or transformed array.
+    """
     if source.startswith("catalog:"):
         return read_table(spark, source, "web_sessions")
-    return read_sessions(spark, f"{source.rstrip('/')}/web_sessions.parquet", narrow=narrow)
+    schema = sessions_schema_with(hit_fields) if hit_fields else None
+    return read_sessions(spark, f"{source.rstrip('/')}/web_sessions.parquet", narrow=narrow, schema=schema)
 
 
 # --- scans and session filters ------------------------------------------------
@@ -118,7 +129,8 @@ def search_term_day_totals(spark: SparkSession, source: str, run_date: str = RUN
 def approx_term_visitors(spark: SparkSession, source: str, run_date: str = RUN_DATE,
                          hostname: str = HOSTNAME, network: str = NETWORK) -> DataFrame:
     """Estimated distinct searching visitors per day and term of the report."""
-    return views.approx_term_visitors(_kept_terms(spark, source, run_date, hostname, network))
+    kept = report.kept_sessions(sessions_table(spark, source), run_date, hostname, network)
+    return views.approx_term_visitors(kept)
 
 
 def top_search_terms(spark: SparkSession, source: str, run_date: str = RUN_DATE,
@@ -174,9 +186,9 @@ def kpi_results_struct(spark: SparkSession, source: str) -> DataFrame:
 
 def _kpi(name: str):
     def query(spark: SparkSession, source: str) -> DataFrame:
-        return _by_visitor_all(spark, source).select("fullvisitorid", "date", name)
+        return views.visitor_day_kpis(sessions_table(spark, source)).select("fullvisitorid", "date", name)
 
-    query.__name__ = f"kpi_{name}" if not name.startswith("kpi_") else name
+    query.__name__ = f"kpi_{name}"
     query.__doc__ = f"Per visitor-day of the whole table: ``{name}``."
     return query
 
@@ -185,11 +197,15 @@ kpi_search_flg = _kpi("search_flg")
 kpi_net_search_flg = _kpi("net_search_flg")
 kpi_search_rvn = _kpi("search_rvn")
 kpi_net_search_rvn = _kpi("net_search_rvn")
-kpi_u_conversion = _kpi("u_conversion")
 kpi_u_search_conversion = _kpi("u_search_conversion")
 kpi_net_clicks = _kpi("net_clicks")
 
 
+def kpi_u_conversion(spark: SparkSession, source: str) -> DataFrame:
+    """Per visitor-day of the whole table: ``u_conversion``, from revenue alone."""
+    return views.visitor_day_conversion(sessions_table(spark, source))
+
+
 def visitor_day_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Summed session revenue per visitor and day."""
     return views.visitor_day_revenue(sessions_table(spark, source))
@@ -213,9 +229,9 @@ def sku_day_revenue(spark: SparkSession, source: str) -> DataFrame:
 # --- per-session and per-hit steps ------------------------------------------
 
 
-def _over_sessions(view, narrow: bool = True):
+def _over_sessions(view, *hit_fields: str):
     def query(spark: SparkSession, source: str) -> DataFrame:
-        return view(sessions_table(spark, source, narrow=narrow))
+        return view(sessions_table(spark, source, hit_fields=hit_fields))
 
     query.__name__ = view.__name__.removesuffix("_view")
     query.__doc__ = view.__doc__
@@ -223,17 +239,17 @@ def _over_sessions(view, narrow: bool = True):
 
 
 session_revenue = _over_sessions(views.session_revenue_view)
-session_last_hit = _over_sessions(views.session_last_hit)
+session_last_hit = _over_sessions(views.session_last_hit, "hitNumber")
 project_hits = _over_sessions(views.project_hits)
 session_search_stats = _over_sessions(views.session_search_stats)
 attribute_revenue = _over_sessions(views.attribute_revenue)
 clicked_sku_sets = _over_sessions(views.clicked_sku_sets)
 clicked_purchases = _over_sessions(views.clicked_purchases)
 purchases_by_sku = _over_sessions(views.purchases_by_sku)
-search_labels = _over_sessions(views.search_labels)
-hits_with_click = _over_sessions(views.hits_with_click)
+search_labels = _over_sessions(views.search_labels, "hitNumber", "eventInfo.eventCategory", "eventInfo.eventLabel")
+hits_with_click = _over_sessions(views.hits_with_click, "hitNumber", "product.isClick")
 purchase_hits = _over_sessions(views.purchase_hits)
-unnest_hit_products = _over_sessions(views.unnest_hit_products)
+unnest_hit_products = _over_sessions(views.unnest_hit_products, "hitNumber", "ecommerceAction", "product")
 search_segments = _over_sessions(views.search_segments)
 search_carry_forward = _over_sessions(views.search_carry_forward)
 searched_hits = _over_sessions(views.searched_hits)
@@ -241,9 +257,9 @@ search_clicks = _over_sessions(views.search_clicks)
 search_bounces = _over_sessions(views.search_bounces)
 hit_search_annotations = _over_sessions(views.hit_search_annotations)
 search_segments_window = _over_sessions(views.search_segments_window)
-remove_accents = _over_sessions(views.remove_accents_view)
-slugify = _over_sessions(views.slugify_view)
-config_sku = _over_sessions(views.config_sku_view)
+remove_accents = _over_sessions(views.remove_accents_view, "eventInfo.eventLabel")
+slugify = _over_sessions(views.slugify_view, "eventInfo.eventCategory", "eventInfo.eventLabel")
+config_sku = _over_sessions(views.config_sku_view, "product.productSku")
 is_search_url = _over_sessions(views.is_search_url_view)
 
 

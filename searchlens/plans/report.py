@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from searchlens.operators import rollup
 from searchlens.operators.sessions import session_revenue, session_search_of
 from searchlens.schema import KPI_FIELDS
-from searchlens.sources.sessions import exclude_network, filter_hostname, scan_shard_date, spread
+from searchlens.sources.sessions import exclude_network, filter_hostname, scan_shard_date
 
 #: Columns that identify where a session row came from; copied to per-row views.
 SESSION_COLUMNS = ["fullvisitorid", "visitid", "date", "shard_name"]
@@ -31,11 +31,10 @@ def session_summaries(sessions: DataFrame, keys: list[str] | None = None, *, ful
     """Per session row: ``keys``, ``revenue``, ``hits``, ``purchases`` and ``entries``.
 
     The per-session struct is computed once and then split into columns.
-    Small inputs are first spread over the cluster (see :func:`spread`).
     """
     keys = keys if keys is not None else SESSION_COLUMNS
     s = session_search_of("hits", full=full)
-    return spread(sessions).select(*keys, session_revenue().alias("revenue"), s.alias("_s")).select(
+    return sessions.select(*keys, session_revenue().alias("revenue"), s.alias("_s")).select(
         *keys, "revenue", "_s.hits", "_s.purchases", "_s.entries"
     )
 
@@ -79,9 +78,3 @@ def search_kpis(
     if flat:
         return rows.select(*lead, *FLAT_REPORT_COLUMNS)
     return rows.select(*lead, "date", "user_revenue", rollup.results_struct(rows))
-
-
-def flatten_results(report: DataFrame) -> DataFrame:
-    """Lift the fields of a ``results`` struct to top-level columns."""
-    others = [c for c in report.columns if c != "results"]
-    return report.select(*others, *[F.col(f"results.{f}").alias(f) for f in ["search_data", *KPI_FIELDS]])

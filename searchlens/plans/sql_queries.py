@@ -34,9 +34,9 @@ def run_stored_report(spark: SparkSession, source_table: str, run_date: str, hos
     return spark.sql(stored_report_sql(), args=args)
 
 
-def _session_view(spark: SparkSession, source: str) -> str:
+def _session_view(spark: SparkSession, source: str, *hit_fields: str) -> str:
     name = f"web_sessions_{uuid.uuid4().hex[:12]}"
-    sessions_table(spark, source, narrow=False).createOrReplaceTempView(name)
+    sessions_table(spark, source, narrow=False, hit_fields=hit_fields).createOrReplaceTempView(name)
     return name
 
 
@@ -58,4 +58,5 @@ WHERE category = '{SEARCH_CATEGORY}' AND label IS NOT NULL
 def sql_functions(spark: SparkSession, source: str) -> DataFrame:
     """SQL over the session table calling the registered text functions."""
     register_sql_functions(spark)
-    return spark.sql(SEARCH_LABEL_FUNCTIONS_SQL, args={"source_table": _session_view(spark, source)})
+    view = _session_view(spark, source, "eventInfo.eventCategory", "eventInfo.eventLabel")
+    return spark.sql(SEARCH_LABEL_FUNCTIONS_SQL, args={"source_table": view})

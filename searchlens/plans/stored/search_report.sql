@@ -11,7 +11,8 @@ WITH session_rows AS (
          totals.totalTransactionRevenue / 1000000D AS revenue,
          session_search_entries(hits) AS entries
   FROM IDENTIFIER(:source_table)
-  WHERE shard_day(shard_name) = :run_date
+  WHERE contains(shard_name, concat('_', :run_date)) -- implied by the next test, and pushed to the scan
+    AND shard_day(shard_name) = :run_date
     AND exists(hits, h -> h.page.hostname RLIKE :hostname)
     AND NOT lower(geonetwork.networklocation) RLIKE :network
 ),

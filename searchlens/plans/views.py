@@ -13,25 +13,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlens.functions.arrays import explode_computed, let
+from searchlens.functions.arrays import explode_computed, let, null_sum_of
 from searchlens.functions.text import config_sku, is_search_url, remove_accents, slugify
-from searchlens.operators.rollup import VISITOR_DAY
+from searchlens.operators.rollup import VISITOR_DAY, kpi_columns
 from searchlens.operators.sessions import SEARCH_CATEGORY, PURCHASE_ACTION, built, hit_view, session_revenue
 from searchlens.plans.report import SESSION_COLUMNS, session_summaries, visitor_day_terms
 from searchlens.schema import KPI_FIELDS
-from searchlens.sources.sessions import spread
 
 S = SESSION_COLUMNS
 
 
 def _annotated_hits(sessions: DataFrame) -> DataFrame:
     """One row per hit with the full per-hit annotation in column ``a``."""
-    annotated = spread(sessions).select(*S, built("hits", full=True).alias("hits"))
+    annotated = sessions.select(*S, built("hits", full=True).alias("hits"))
     return explode_computed(annotated, "hits", "a", *S)
 
 
 def _raw_hits(sessions: DataFrame) -> DataFrame:
-    return spread(sessions).select(*S, F.explode("hits").alias("h"))
+    return sessions.select(*S, F.explode("hits").alias("h"))
 
 
 def _entries(sessions: DataFrame) -> DataFrame:
@@ -109,7 +108,7 @@ def clicked_purchases(sessions: DataFrame) -> DataFrame:
 
 def purchases_by_sku(sessions: DataFrame) -> DataFrame:
     """Per session row and configurable SKU: purchased revenue in whole units."""
-    bought = spread(sessions).select(*S, built("purchases").alias("purchases"))
+    bought = sessions.select(*S, built("purchases").alias("purchases"))
     p = explode_computed(bought, "purchases", "p", *S)
     return p.select(*S, F.col("p.sku").alias("sku"), F.col("p.revenue").alias("revenue"))
 
@@ -271,8 +270,49 @@ def visitor_day_revenue(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy(*VISITOR_DAY).agg(F.sum(session_revenue()).alias("user_revenue"))
 
 
+def visitor_day_kpis(sessions: DataFrame) -> DataFrame:
+    """Per visitor and day: the seven KPIs, without the per-term search data.
+
+    Each session is reduced to five numbers in its own row; one aggregation,
+    combined before its shuffle, adds them up.
+    """
+    one = F.lit(1).cast("bigint")
+
+    def numbers(entries):
+        earned = F.filter(entries, lambda e: e["net_revenue"] > 0)
+        net_clicks = F.transform(F.filter(earned, lambda e: e["freq"] > 0), lambda e: e["click"])
+        return F.struct(
+            F.when(F.exists(entries, lambda e: e["freq"] > 0), one).alias("searched"),
+            F.when(F.size(earned) > 0, one).alias("net_flag"),
+            null_sum_of(F.transform(entries, lambda e: e["net_revenue"])).alias("net_rvn"),
+            null_sum_of(net_clicks, "bigint").alias("net_clicks"),
+        )
+
+    per_session = session_summaries(sessions, VISITOR_DAY).select(
+        *VISITOR_DAY, "revenue", let(F.col("entries"), numbers).alias("n")
+    )
+    totals = per_session.groupBy(*VISITOR_DAY).agg(
+        F.sum("revenue").alias("rvn"),
+        F.max("n.searched").alias("searched"),
+        F.max("n.net_flag").alias("net_flag"),
+        F.sum("n.net_rvn").alias("net_rvn"),
+        F.sum("n.net_clicks").alias("net_clicks"),
+    )
+    return totals.select(*VISITOR_DAY, *kpi_columns(*map(F.col, totals.columns[len(VISITOR_DAY):])))
+
+
+def visitor_day_conversion(sessions: DataFrame) -> DataFrame:
+    """Per visitor and day: ``u_conversion``, 1 if the day's revenue is positive, else NULL."""
+    bought = F.when(F.col("user_revenue") > 0, F.lit(1).cast("bigint"))
+    return visitor_day_revenue(sessions).select(*VISITOR_DAY, bought.alias("u_conversion"))
+
+
 def visitor_day_searches(sessions: DataFrame) -> DataFrame:
-    """All session entries of each visitor-day, one element per session and term."""
+    """All session entries of each visitor-day, one element per session and term.
+
+    A visitor-day is one row of the result, so all its entries have to fit
+    one task: a crawler's day is as large as the crawler made it.
+    """
     entry = "struct<search:string,freq:bigint,click:bigint,net_revenue:double,bounce:bigint>"
     slim = F.transform("entries", lambda e: F.struct(e["search"], e["freq"], e["click"], e["net_revenue"], e["bounce"]))
     return (
@@ -312,16 +352,15 @@ def search_term_day_totals(terms: DataFrame) -> DataFrame:
     )
 
 
-def approx_term_visitors(terms: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_term_visitors(sessions: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per date and term: an estimate of distinct searching visitors (HyperLogLog++).
 
-    Sketches merge map-side, so memory per group stays fixed however many
-    visitors search a term.
+    Sketched straight from the session entries: tasks send one sketch of
+    fixed size per date and term, however many visitors search it.
     """
-    return (
-        terms.where(F.col("search").isNotNull())
-        .groupBy("date", "search")
-        .agg(F.approx_count_distinct("fullvisitorid", rsd).alias("visitors"))
+    entries = explode_computed(session_summaries(sessions, VISITOR_DAY), "entries", "e", *VISITOR_DAY)
+    return entries.groupBy("date", F.col("e.search").alias("search")).agg(
+        F.approx_count_distinct("fullvisitorid", rsd).alias("visitors")
     )
 
 
@@ -403,7 +442,7 @@ def search_refinements(sessions: DataFrame) -> DataFrame:
             ((i == 0) | ~ps[i - 1].eqNullSafe(p)).alias("first")))
 
     per_session = let(let(let(hit_view(F.col("hits")), ordered), pairs), marked)
-    rows = explode_computed(spread(sessions).select("date", per_session.alias("r")), "r", "p", "date")
+    rows = explode_computed(sessions.select("date", per_session.alias("r")), "r", "p", "date")
     pair = [F.col("p.from_search").alias("from_search"), F.col("p.to_search").alias("to_search")]
     return rows.groupBy("date", *pair).agg(
         F.count(F.lit(1)).alias("refinements"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 PRODUCT = T.StructType(
@@ -158,3 +160,23 @@ def report_sessions_schema() -> T.StructType:
             SESSIONS["shard_name"],
         ]
     )
+
+
+def _pick(struct: T.StructType, names: Sequence[str]) -> T.StructType:
+    """The named fields of a struct, in its order; ``a.b`` is field b inside a."""
+    fields = []
+    for field in struct.fields:
+        inner = [name[len(field.name) + 1 :] for name in names if name.startswith(field.name + ".")]
+        if field.name in names:
+            fields.append(field)
+        elif inner and isinstance(field.dataType, T.ArrayType):
+            fields.append(T.StructField(field.name, T.ArrayType(_pick(field.dataType.elementType, inner))))
+        elif inner:
+            fields.append(T.StructField(field.name, _pick(field.dataType, inner)))
+    return T.StructType(fields)
+
+
+def sessions_schema_with(hit_fields: Sequence[str]) -> T.StructType:
+    """Session schema whose hits have only the named fields, such as ``page.pagePath``."""
+    hits = T.StructField("hits", T.ArrayType(_pick(HIT, hit_fields)))
+    return T.StructType([hits if field.name == "hits" else field for field in SESSIONS.fields])

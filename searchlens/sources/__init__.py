@@ -8,7 +8,6 @@ from searchlens.sources.sessions import (
     scan_shard_date,
     scan_trailing_days,
     shard_suffix,
-    spread,
     trailing_shard_suffix,
     union_sessions,
 )
@@ -21,7 +20,6 @@ __all__ = [
     "scan_shard_date",
     "scan_trailing_days",
     "shard_suffix",
-    "spread",
     "trailing_shard_suffix",
     "union_sessions",
 ]

@@ -10,7 +10,10 @@ grouping, so it may differ from the shard day.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,10 +81,37 @@ def scan_shard_date(sessions: DataFrame, run_date: str) -> DataFrame:
 
 def scan_trailing_days(sessions: DataFrame, today: str, days: int = 7) -> DataFrame:
     """Keep shards dated ``today − days`` to ``today − 1``, comparing text."""
+    s = F.col("shard_name")
     t = date(int(today[:4]), int(today[4:6]), int(today[6:8]))
     lo = (t - timedelta(days=days)).strftime("%Y%m%d")
     hi = (t - timedelta(days=1)).strftime("%Y%m%d")
-    return sessions.where(trailing_shard_suffix("shard_name").between(lo, hi))
+    # implied by the range, and pushed to the scan: the first digit in which its ends differ
+    same = len(os.path.commonprefix([lo, hi]))
+    digits = range(int(lo[same : same + 1] or 0), int(hi[same : same + 1] or 0) + 1)
+    near = any_of(s.contains(f"_{lo[:same]}{d}" if lo != hi else f"_{lo}") for d in digits)
+    return sessions.where(near & trailing_shard_suffix(s).between(lo, hi))
+
+
+def any_of(tests: Iterable[Column]) -> Column:
+    """Whether one of the tests holds; false without tests."""
+    return reduce(or_, tests, F.lit(False))
+
+
+def in_shard_days(days: Iterable[str]) -> Column:
+    """Whether a session's shard is of one of ``days``, with a test that the scan can use."""
+    days = list(days)
+    s = F.col("shard_name")
+    return any_of(s.contains("_" + day) for day in days) & shard_suffix(s).isin(days)
+
+
+def has_hostname(pattern: str) -> Column:
+    """Whether any hit's hostname contains ``pattern``, a case-sensitive regular expression."""
+    return F.exists("hits", lambda h: h["page"]["hostname"].rlike(pattern))
+
+
+def in_network(pattern: str) -> Column:
+    """Whether the lowercased network name contains ``pattern``; NULL without a name."""
+    return F.lower(F.col("geonetwork.networklocation")).rlike(pattern)
 
 
 def filter_hostname(sessions: DataFrame, pattern: str) -> DataFrame:
@@ -90,7 +120,7 @@ def filter_hostname(sessions: DataFrame, pattern: str) -> DataFrame:
     The match is a case-sensitive, unanchored regular-expression search.  A
     session with no hits is dropped.
     """
-    return sessions.where(F.exists("hits", lambda h: h["page"]["hostname"].rlike(pattern)))
+    return sessions.where(has_hostname(pattern))
 
 
 def exclude_network(sessions: DataFrame, pattern: str) -> DataFrame:
@@ -99,30 +129,7 @@ def exclude_network(sessions: DataFrame, pattern: str) -> DataFrame:
     Only the name is lowercased, not the pattern.  Sessions with no network
     name are dropped too, and an empty pattern drops every session.
     """
-    net = F.lower(F.col("geonetwork.networklocation"))
-    return sessions.where(~net.rlike(pattern))
-
-
-#: Tasks per core when spreading a small input: session cost varies with its
-#: length, so several smaller tasks per core even out a few long sessions.
-TASKS_PER_CORE = 4
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan yields fewer tasks than cores.
-
-    The per-session work is CPU-bound and runs where the rows are read.  A
-    large table already arrives in many splits and is left alone; only input
-    smaller than the cluster's parallelism (a few row groups) is repartitioned,
-    so this shuffle is bounded by the small input that triggers it.  Streams
-    are left alone: each micro-batch is planned on its own.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores * TASKS_PER_CORE)
-    return df
+    return sessions.where(~in_network(pattern))
 
 
 def union_sessions(*tables: DataFrame) -> DataFrame:
