@@ -32,8 +32,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under :func:`shared_dir` for one job run."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
-
-
-def table_name(purpose: str) -> str:
-    """A new catalog table name for one job run."""
-    return f"{purpose}_{uuid.uuid4().hex[:12]}"

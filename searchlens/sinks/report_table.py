@@ -1,30 +1,31 @@
 """The dated search report table.
 
 One Parquet table partitioned by ``run_date``: each run date's report is one
-partition, the way the daily job keeps one report per day.  All changes are
-Spark SQL table operations on whole partitions, so each commits atomically
-through Spark's output committer and a failed or interrupted job leaves the
-table as it was:
-
-* writing a day appends its rows and refuses a day that already has rows;
-* replacing a day overwrites that partition only (an empty result empties it);
+partition, the way the daily job keeps one report per day.  A day is written
+in full beside the table first, and then moved in as one folder, so a report
+that fails, or a job that stops before that move, leaves the table as it was:
+
+* writing a day refuses one that already has rows;
+* replacing a day removes its old rows only once the new ones are complete
+  (an empty result empties the day); a stop between the two leaves the day
+  absent, and the next refresh or backfill writes it;
 * expiring a day overwrites it with nothing and drops the partition, so Spark
   itself removes the day's files.
 
-The table is registered in the session catalog over its folder, so a later
-session reopens the same data by path.
+The table is registered in the session catalog under a name made from its
+folder, so opening a path again uses the same entry.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.runtime import table_name
-from searchlens.schema import KPI_FIELDS, RESULTS
+from searchlens.runtime import fresh_dir
+from searchlens.schema import KPI_FIELDS, REPORT, REPORT_TABLE, RESULTS
 
 _DAY = re.compile(r"[0-9]{8}")
 
@@ -52,7 +53,7 @@ class ReportTable:
     def __init__(self, spark: SparkSession, path: str, name: str | None = None, *, existing: bool = True):
         self.spark = spark
         self.path = path
-        self.name = name or table_name("search_report")
+        self.name = name or f"search_report_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
         location = path.replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} "
@@ -60,14 +61,13 @@ class ReportTable:
             f"USING parquet PARTITIONED BY (run_date) LOCATION '{location}'"
         )
         if existing:
-            spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+            spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, rows: DataFrame | None = None, name: str | None = None) -> ReportTable:
         """A report table at a new ``path``, optionally filled with dated ``rows``."""
         table = cls(spark, path, name, existing=False)
-        if rows is not None:
-            table._append(rows)
+        table._publish(rows if rows is not None else spark.createDataFrame([], REPORT_TABLE))
         return table
 
     # --- reading -------------------------------------------------------------
@@ -98,30 +98,46 @@ class ReportTable:
 
     # --- changing ------------------------------------------------------------
 
-    def _append(self, dated: DataFrame) -> None:
-        dated.select("date", "user_revenue", "results", "run_date").write.insertInto(self.name)
+    def _publish(self, dated: DataFrame) -> None:
+        """Move dated rows in: each run date among them is replaced as a whole.
+
+        Spark writes the rows to a hidden staging folder and renames each
+        day's folder into place when all of them are complete.
+        """
+        rows = dated.select("date", "user_revenue", "results", "run_date")
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_date")
+            .parquet(self.path)
+        )
+        self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(self.name)
 
     def write_day(self, day: str, report: DataFrame) -> None:
-        """Append ``report`` (``date``, ``user_revenue``, ``results``) as run date ``day``.
+        """Add ``report`` (``date``, ``user_revenue``, ``results``) as run date ``day``.
 
         Refuses, before any change, a day that already holds rows.  An empty
         report writes nothing.
         """
         if self.has_rows(day):
             raise DayExistsError(f"run date {day} already has rows in {self.path}")
-        self._append(report.withColumn("run_date", F.lit(day)))
+        self._publish(report.withColumn("run_date", F.lit(day)))
 
     def replace_day(self, day: str, report: DataFrame) -> None:
-        """Replace run date ``day`` with ``report``; an empty report empties the day."""
-        view = f"report_day_{uuid.uuid4().hex[:12]}"
-        report.select("date", "user_revenue", "results").createOrReplaceTempView(view)
-        try:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name} PARTITION (run_date = {_day_literal(day)}) "
-                f"SELECT date, user_revenue, results FROM {view}"
-            )
-        finally:
-            self.spark.catalog.dropTempView(view)
+        """Replace run date ``day`` with ``report``; an empty report empties the day.
+
+        The report is computed once, into the shared folder, before the old
+        day is touched.
+        """
+        _day_literal(day)
+        staged = fresh_dir(self.spark, "staged-day")
+        report.select("date", "user_revenue", "results").write.parquet(staged)
+        rows = self.spark.read.schema(REPORT).parquet(staged)
+        if rows.isEmpty():
+            self.drop_day(day)
+        else:
+            self._publish(rows.withColumn("run_date", F.lit(day)))
 
     def drop_day(self, day: str) -> bool:
         """Remove run date ``day``; a day that is not there is left alone.

@@ -30,6 +30,11 @@ from searchlens.schema import report_sessions_schema
 from searchlens.sources.sessions import exclude_network, filter_hostname, shard_suffix
 
 RUN_KEYS = ["run_date", "fullvisitorid", "date"]
+#: Declared, so that a stream that kept no session reads as an empty report.
+PARTIALS = (
+    "fullvisitorid string, date string, search string, revenue double, freq long, clicks long, net_revenue double, "
+    "bounce long, net_flag long, net_clicks long, searched long, run_date string, batch_id long"
+)
 
 
 def read_session_stream(
@@ -87,16 +92,16 @@ def batch_partials(sessions: DataFrame, hostname: str, network: str) -> DataFram
 
 
 def write_partials(batch: DataFrame, batch_id: int, partials_path: str, *, hostname: str, network: str) -> None:
-    """Write one micro-batch's partial aggregates as partition ``batch_id``.
+    """Write one micro-batch's partial aggregates in partitions of their run date and ``batch_id``.
 
-    Writing the same batch again replaces that partition only, which makes a
+    Writing the same batch again replaces those partitions only, which makes a
     replayed batch harmless.
     """
     part = batch_partials(batch, hostname, network).withColumn("batch_id", F.lit(batch_id))
     (
         part.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("run_date", "batch_id")
         .parquet(partials_path)
     )
 
@@ -139,7 +144,7 @@ def merge_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
 
 def finalize_search_kpis(spark: SparkSession, partials_path: str, *, flat: bool = True) -> DataFrame:
     """The report of every run date seen by the stream, from its partials."""
-    partials = spark.read.parquet(partials_path).withColumn("run_date", F.col("run_date").cast("string"))
+    partials = spark.read.schema(PARTIALS).parquet(partials_path)
     rows = rollup.visitor_days(merge_partials(partials, RUN_KEYS), RUN_KEYS)
     if flat:
         return rows.select("run_date", *FLAT_REPORT_COLUMNS)

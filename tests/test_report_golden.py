@@ -74,8 +74,8 @@ def test_plan_reads_narrow_schema_and_shuffles_twice(spark, tmp_path):
 
     df = search_kpis(read_sessions(spark, path), "20171220", r"shop\.example", "office")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "eventAction" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
-    assert plan.count("Exchange hashpartitioning") <= 2 or "AdaptiveSparkPlan" in plan
+    assert "eventAction" not in plan.split("ReadSchema")[1].split("\n")[0]
+    assert plan.count("Exchange hashpartitioning") == 2
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert df.count() == 4
     assert df.where(F.col("date") == "20171221").count() == 0
