@@ -11,14 +11,18 @@ from __future__ import annotations
 import uuid
 from pathlib import Path
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.sql import register_sql_functions
 from searchlens.operators.sessions import SEARCH_CATEGORY
 from searchlens.plans.queries import HOSTNAME, NETWORK, RUN_DATE, sessions_table
+from searchlens.sources.sessions import read_table
 
 STORED_REPORT = Path(__file__).with_name("stored") / "search_report.sql"
+JOB_SESSIONS = STORED_REPORT.with_name("job_sessions.sql")
 
 
 def stored_report_sql() -> str:
@@ -60,3 +64,34 @@ def sql_functions(spark: SparkSession, source: str) -> DataFrame:
     register_sql_functions(spark)
     view = _session_view(spark, source, "eventInfo.eventCategory", "eventInfo.eventLabel")
     return spark.sql(SEARCH_LABEL_FUNCTIONS_SQL, args={"source_table": view})
+
+
+def run_query_per_job(spark: SparkSession, text: str, jobs: DataFrame, tables: dict[str, str], run_date: str) -> DataFrame:
+    """The rows that a query text gives for each job's settings, after its ``job_name``.
+
+    The text may use ``:source_table``, ``:run_date``, ``:hostname`` and
+    ``:network``; they are bound as values, so quotes or braces in a setting
+    stay part of it.  ``tables`` maps a configured table name to a view;
+    other names are looked up in the catalog.  An unknown table, or another
+    parameter in the text, is an error.  Jobs are few, one row each.
+    """
+    register_sql_functions(spark)
+    parts = []
+    for job in jobs.orderBy("job_name").collect():
+        args = {
+            "source_table": tables.get(job.source_table, job.source_table), "run_date": run_date,
+            "hostname": job.hostname_pattern, "network": job.network_pattern,
+        }
+        parts.append(spark.sql(text, args=args).select(F.lit(job.job_name).alias("job_name"), "*"))
+    if not parts:
+        raise ValueError("no job is configured")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_configured_query(
+    spark: SparkSession, source: str, run_date: str = RUN_DATE, query_file: str | Path = JOB_SESSIONS
+) -> DataFrame:
+    """The query of ``query_file`` run for every configured job; by default, what each job reads."""
+    tables = {"web_sessions": _session_view(spark, source)}
+    jobs = read_table(spark, source, "job_settings")
+    return run_query_per_job(spark, Path(query_file).read_text(), jobs, tables, run_date)
