@@ -3,8 +3,9 @@
 :func:`register_sql_functions` creates session-scoped SQL functions
 (``CREATE TEMPORARY FUNCTION ... RETURN``), so SQL over session tables can
 call ``remove_accents``, ``slugify`` (which itself calls ``remove_accents``),
-``is_search_url``, ``config_sku``, ``shard_day``, ``attribute_revenue`` and
-``session_search_entries``.  The bodies are built-in Spark expressions, so
+``is_search_url``, ``config_sku``, ``shard_day``, ``attribute_revenue``,
+``session_search_entries`` and ``buildFinalResult``, which turns the entries of
+any group of sessions into the report's results struct.  The bodies are built-in Spark expressions, so
 Catalyst inlines them like any other expression; nothing runs in Python.
 """
 

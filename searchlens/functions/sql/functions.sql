@@ -29,6 +29,32 @@ CREATE OR REPLACE TEMPORARY FUNCTION attribute_revenue(
 RETURN aggregate(filter(purchases, p -> array_contains(skus, p.sku)), CAST(NULL AS DOUBLE),
                  (acc, p) -> coalesce(acc + p.revenue, acc, p.revenue))
 ;
+CREATE OR REPLACE TEMPORARY FUNCTION buildFinalResult(
+  hits ARRAY<STRUCT<search: STRING, freq: BIGINT, click: BIGINT, net_revenue: DOUBLE, bounce: BIGINT>>, rvn DOUBLE)
+  RETURNS STRUCT<search_data: ARRAY<STRUCT<search: STRING, freq: BIGINT, clicks: BIGINT, net_revenue: DOUBLE, bounce: BIGINT>>,
+                 search_flg: BIGINT, net_search_flg: BIGINT, search_rvn: DOUBLE, net_search_rvn: DOUBLE,
+                 u_conversion: BIGINT, u_search_conversion: BIGINT, net_clicks: BIGINT>
+RETURN transform(array(sort_array(coalesce(hits, array()))), a -> named_struct(
+  -- a is sorted, so the entries of a term are next to each other: gs says where each term starts
+  'search_data', transform(array(filter(
+      transform(a, (x, j) -> named_struct('search', x.search, 'j', j,
+                                          'first', j = 0 OR NOT (x.search <=> get(a, j - 1).search))), x -> x.first)),
+    gs -> transform(gs, (g, n) -> transform(array(slice(a, g.j + 1, coalesce(get(gs, n + 1).j, size(a)) - g.j)),
+      m -> named_struct(
+        'search', g.search,
+        'freq', aggregate(m, CAST(NULL AS BIGINT), (acc, x) -> coalesce(acc + x.freq, acc, x.freq)),
+        'clicks', aggregate(m, CAST(NULL AS BIGINT), (acc, x) -> coalesce(acc + x.click, acc, x.click)),
+        'net_revenue', aggregate(m, CAST(NULL AS DOUBLE), (acc, x) -> coalesce(acc + x.net_revenue, acc, x.net_revenue)),
+        'bounce', aggregate(m, CAST(NULL AS BIGINT), (acc, x) -> coalesce(acc + x.bounce, acc, x.bounce))))[0]))[0],
+  'search_flg', CASE WHEN exists(a, x -> x.freq > 0) THEN 1L END,
+  'net_search_flg', CASE WHEN exists(a, x -> x.net_revenue > 0) THEN 1L END,
+  'search_rvn', CASE WHEN exists(a, x -> x.freq > 0) THEN rvn END,
+  'net_search_rvn', aggregate(a, CAST(NULL AS DOUBLE), (acc, x) -> coalesce(acc + x.net_revenue, acc, x.net_revenue)),
+  'u_conversion', CASE WHEN rvn > 0 THEN 1L END,
+  'u_search_conversion', CASE WHEN rvn > 0 AND exists(a, x -> x.freq > 0) THEN 1L END,
+  'net_clicks', aggregate(filter(a, x -> x.freq > 0 AND x.net_revenue > 0), CAST(NULL AS BIGINT),
+                          (acc, x) -> coalesce(acc + x.click, acc, x.click))))[0]
+;
 CREATE OR REPLACE TEMPORARY FUNCTION session_search_entries(hits ARRAY<STRUCT<
     hitNumber: BIGINT, page: STRUCT<pagePath: STRING, hostname: STRING>,
     ecommerceAction: STRUCT<action_type: STRING>,

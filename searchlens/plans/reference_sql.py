@@ -23,6 +23,9 @@ _SHARD_DAY_AT_END = "CASE WHEN regexp_matches(shard_name, '.*_([0-9]+)$') THEN r
 #: Queries over the kept sessions of one run date; the rest use every row.
 KEPT_QUERIES = {"search_kpis", "top_search_terms", "session_search_funnel", "search_refinements", "search_no_click_terms", "parameterized_sql", "search_kpis_by_visitor", "search_data_flat", "search_term_day_totals", "day_kpi_totals"}
 
+#: Queries over the sessions of every day that pass the host and network filters.
+FILTERED_QUERIES = {"search_relevance_judgments", "evaluate_click_ranking", "similar_searches"}
+
 
 def _quote(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
@@ -38,6 +41,15 @@ def kept_sessions_sql(run_date: str = RUN_DATE, hostname: str = HOSTNAME, networ
     )
 
 
+def filtered_sessions_sql(hostname: str = HOSTNAME, network: str = NETWORK) -> str:
+    """Session rows of any shard that pass both filters."""
+    return (
+        "SELECT * FROM web_sessions WHERE "
+        f"list_bool_or(list_transform(hits, lambda x: regexp_matches(x.page.hostname, {_quote(hostname)}))) "
+        f"AND NOT regexp_matches(lower(geonetwork.networklocation), {_quote(network)})"
+    )
+
+
 def trailing_sessions_sql(today: str = "20260525", hostname: str = HOSTNAME, network: str = NETWORK) -> str:
     """Session rows of the seven shard days before ``today`` that pass both filters."""
     t = date(int(today[:4]), int(today[4:6]), int(today[6:8]))
@@ -88,6 +100,8 @@ def reference_sql(name: str, src: str | None = None) -> str:
             src = trailing_sessions_sql()
         elif name in KEPT_QUERIES:
             src = kept_sessions_sql()
+        elif name in FILTERED_QUERIES:
+            src = filtered_sessions_sql()
         else:
             src = "SELECT * FROM web_sessions"
     base = (SQL_DIR / "report_base.sql").read_text()

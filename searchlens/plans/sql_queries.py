@@ -66,6 +66,20 @@ def sql_functions(spark: SparkSession, source: str) -> DataFrame:
     return spark.sql(SEARCH_LABEL_FUNCTIONS_SQL, args={"source_table": view})
 
 
+SESSION_RESULTS_SQL = """
+SELECT fullvisitorid, visitid, date, shard_name, results.*
+FROM (SELECT fullvisitorid, visitid, date, shard_name,
+             buildFinalResult(session_search_entries(hits), totals.totalTransactionRevenue / 1000000D) AS results
+      FROM IDENTIFIER(:source_table))
+"""
+
+
+def sql_session_results(spark: SparkSession, source: str) -> DataFrame:
+    """The report's search data and KPIs of every single session, by the registered results function."""
+    register_sql_functions(spark)
+    return spark.sql(SESSION_RESULTS_SQL, args={"source_table": _session_view(spark, source)})
+
+
 def run_query_per_job(spark: SparkSession, text: str, jobs: DataFrame, tables: dict[str, str], run_date: str) -> DataFrame:
     """The rows that a query text gives for each job's settings, after its ``job_name``.
 
