@@ -2,8 +2,9 @@
 
 A learned rotation turns vectors into balanced binary codes. The codes are cut
 into substrings, each the key of one table, and vectors that share a bucket of
-any table are compared with their original numbers. A vector moves as far as
-its buckets only; copies in a bucket are compared in blocks, inside tasks.
+any table are compared with their original numbers. Equal vectors are one
+entry of the index with a number of copies, so a group of copies costs no more
+than one vector; a large bucket of different vectors is compared in blocks.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.components import connected_components
-from searchlens.runtime import shared_dir
+from searchlens.runtime import fresh_dir
 
 #: At most this many vectors teach the rotation; all vectors are indexed.
 ROTATION_ROWS = 20_000
@@ -47,15 +48,21 @@ def learn_rotation(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return centre, axes @ rotation
 
 
-def _valid(df: DataFrame, id_column: str, vector_column: str, label_column: str) -> DataFrame:
-    """Rows that can have links: a label, and a vector of finite numbers that are not all zero."""
+def _with_digests(df: DataFrame, id_column: str, vector_column: str, label_column: str) -> DataFrame:
+    """Rows of (id, label, vector, spread, digest); equal vectors of one label share both digests.
+
+    ``digest`` is null for a row that cannot have links: it lacks an id, a
+    label, or a vector of finite numbers that are not all zero. ``spread``
+    then comes from the id, so that many such rows do not meet in one task.
+    """
     vector = F.col(vector_column).cast("array<double>")
-    huge = F.lit(float("inf"))
-    bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == huge))
     rows = df.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"), vector.alias("vector"))
-    return rows.where(
-        F.col("label").isNotNull() & F.col("id").isNotNull() & ~bad & F.exists("vector", lambda x: x != 0)
-    )
+    bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
+    valid = F.col("label").isNotNull() & F.col("id").isNotNull() & ~bad & F.exists("vector", lambda x: x != 0)
+    return rows.withColumns({
+        "spread": F.when(valid, F.xxhash64("label", "vector")).otherwise(F.xxhash64("id")),
+        "digest": F.when(valid, F.xxhash64("vector", "label")),
+    })
 
 
 def _to_matrix(column: pa.Array) -> np.ndarray:
@@ -67,11 +74,11 @@ def _to_matrix(column: pa.Array) -> np.ndarray:
 
 
 def linked_in_bucket(
-    ids: np.ndarray, units: np.ndarray, codes: np.ndarray, blocks: np.ndarray, table: int, least: float
+    ids: np.ndarray, copies: np.ndarray, units: np.ndarray, codes: np.ndarray, blocks: np.ndarray, table: int, least: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each vector of a bucket: its links that this table counts, and the smallest id it reaches here.
 
-    A pair that an earlier table also brings together is counted there. With
+    A link to a vector counts once for each of its ``copies``. A pair that an earlier table also brings together is counted there. With
     two blocks, only pairs between them are compared.
     """
     close = units @ units.T >= least
@@ -88,7 +95,7 @@ def linked_in_bucket(
         np.minimum.at(reach, a, reach[b])
         if (before == reach).all():
             break
-    return counted.sum(axis=1), reach
+    return counted @ copies, reach
 
 
 def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
@@ -101,14 +108,16 @@ def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Rec
         rows = rows.combine_chunks()
         bucket = np.stack([rows[c].to_numpy() for c in ("bucket", "first", "second")])
         cuts = [0, *(np.flatnonzero((bucket[:, 1:] != bucket[:, :-1]).any(axis=0)) + 1).tolist(), rows.num_rows]
-        ids, table, block = (rows[c].to_numpy() for c in ("id", "table", "block"))
+        ids, copies, table, block = (rows[c].to_numpy() for c in ("id", "copies", "table", "block"))
         codes = rows["codes"].chunk(0).flatten().to_numpy().reshape(rows.num_rows, -1)
         found: list[list[np.ndarray]] = []
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             if end - start > 1:
                 part = slice(start, end)
                 units = _to_matrix(rows["vector"].chunk(0).slice(start, end - start))
-                links, reach = linked_in_bucket(ids[part], units, codes[part], block[part], table[start], least)
+                links, reach = linked_in_bucket(
+                    ids[part], copies[part], units, codes[part], block[part], table[start], least
+                )
                 some = (links > 0) | (reach != ids[part])
                 found.append([ids[part][some], links[some], reach[some]])
         if found:
@@ -141,19 +150,24 @@ def near_duplicate_vectors(
     links. A row links with nothing, and stays, if its label or id is null or
     its vector is null, empty, all zero, or has a null or non-finite entry,
     or is not as long as most vectors. Ids are whole numbers; rows that
-    repeat an id are one vector's copies and get one answer each.
+    repeat an id count as copies and get one answer each.
     """
-    shared_dir(df.sparkSession)
-    rows = _valid(df, id_column, vector_column, label_column)
-    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    answers = df.select(F.col(id_column).alias("id"))
-    if lengths is None:
-        return answers.select(
+    spark = df.sparkSession
+    rows = _with_digests(df, id_column, vector_column, label_column)
+    written = fresh_dir(spark, "distinct-vectors")
+    rows.where("digest IS NOT NULL").groupBy("spread", "digest", "label", "vector").agg(
+        F.min("id").cast("long").alias("id"), F.count(F.lit(1)).alias("copies")
+    ).write.parquet(written)
+    distinct = spark.read.parquet(written)
+    lengths = distinct.groupBy(F.size("vector").alias("n")).agg(F.sum("copies").alias("rows"))
+    usual = lengths.orderBy(F.desc("rows"), "n").first()
+    if usual is None:
+        return rows.select(
             F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
             F.col("id").alias("component_id"), F.lit(True).alias("kept"),
         )
-    rows = rows.where(F.size("vector") == lengths.n)
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(ROTATION_ROWS).select("vector").toArrow()
+    distinct = distinct.where(F.size("vector") == usual.n)
+    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(ROTATION_ROWS).select("vector").toArrow()
     centre, axes = learn_rotation(_to_matrix(sample["vector"].combine_chunks()))
     edges = [axes.shape[1] * k // TABLES for k in range(TABLES + 1)]
 
@@ -166,10 +180,12 @@ def near_duplicate_vectors(
                 )
                 offsets = pa.array(np.arange(0, codes.size + 1, TABLES, dtype=np.int32))
                 packed = pa.ListArray.from_arrays(offsets, pa.array(codes.astype(np.int64).ravel()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, packed], names=["id", "label", "vector", "codes"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, packed], names=["id", "copies", "vector", "label", "codes"])
 
-    label_type = rows.schema["label"].dataType.simpleString()
-    coded = rows.mapInArrow(encode, f"id long, label {label_type}, vector array<double>, codes array<long>")
+    label_type = distinct.schema["label"].dataType.simpleString()
+    coded = distinct.select("id", "copies", "vector", "label").mapInArrow(
+        encode, f"id long, copies long, vector array<double>, label {label_type}, codes array<long>"
+    )
     keyed = coded.select("*", F.posexplode("codes").alias("table", "code")).withColumn(
         "bucket", F.xxhash64("label", "table", "code")
     )
@@ -183,7 +199,7 @@ def near_duplicate_vectors(
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     pairs = placed.withColumn("other", other).select(
         "bucket", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
-        "block", "table", "id", "vector", "codes",
+        "block", "table", "id", "copies", "vector", "codes",
     )
     dealt = pairs.repartition("bucket", "first", "second").sortWithinPartitions("bucket", "first", "second")
     found = dealt.mapInArrow(
@@ -191,10 +207,20 @@ def near_duplicate_vectors(
     ).checkpoint()
     links = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("reach").alias("b")))
+    groups = (
+        distinct.select("spread", "digest", F.col("id").alias("node"), "copies")
+        .join(links.withColumnRenamed("id", "node"), "node", "left")
+        .join(components, "node", "left")
+        .select(
+            "spread", "digest",
+            (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
+            F.coalesce("component", "node").alias("component"),
+        )
+    )
     component = F.coalesce("component", "id")
     return (
-        answers.join(links, "id", "left")
-        .join(components.withColumnRenamed("node", "id"), "id", "left")
+        rows.select("id", "spread", "digest")
+        .join(groups, ["spread", "digest"], "left")
         .select(
             F.col("id").alias(id_column),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
