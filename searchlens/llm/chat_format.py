@@ -13,9 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+
+from searchlens.llm.packing import load_encoding
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: The role whose texts are learned.
@@ -54,12 +56,13 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 def masked_text(formatted: str, starts: np.ndarray, ends: np.ndarray, mask: np.ndarray) -> str:
     """The original text under the masked tokens; bytes of one character count it once."""
-    parts, done = [], 0
-    for start, end in zip(starts[mask].tolist(), ends[mask].tolist(), strict=True):
-        if end > done:
-            parts.append(formatted[max(start, done) : end])
-            done = end
-    return unescape("".join(parts))
+    starts, ends = starts[mask], ends[mask]
+    if not len(starts):
+        return ""
+    # tokens that touch or share a character are one stretch of text
+    gaps = np.flatnonzero(starts[1:] > ends[:-1])
+    first, last = [0, *(gaps + 1).tolist()], [*gaps.tolist(), len(starts) - 1]
+    return unescape("".join(formatted[starts[a] : ends[b]] for a, b in zip(first, last, strict=True)))
 
 
 def loss_mask(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
@@ -70,14 +73,26 @@ def loss_mask(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]
     return mask
 
 
-def load_tokenizer(tokenizer_file: str) -> Tokenizer:
-    """The tokenizer, to which the markers are added as tokens of their own."""
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.add_special_tokens([AddedToken(marker, normalized=False) for marker in (TURN, TEXT, END)])
-    return tokenizer
+def token_sizes(encoding: tiktoken.Encoding) -> np.ndarray:
+    """How many bytes each token stands for."""
+    return np.array([len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)])
+
+
+def token_offsets(text: str, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in ``text`` each token begins and ends, in characters, from the tokens' sizes in bytes.
+
+    Tokens that share the bytes of one character all cover that character.
+    """
+    ends = np.cumsum(sizes, dtype=np.int64)
+    starts = ends - sizes
+    encoded = np.frombuffer(text.encode(), dtype=np.uint8)
+    if len(encoded) > len(text):
+        character = np.cumsum(encoded & 0xC0 != 0x80)
+        starts, ends = character[starts] - 1, character[ends - 1]
+    return starts.astype(np.int32), ends.astype(np.int32)
 
 
-def format_conversations(df: DataFrame, tokenizer_file: str) -> DataFrame:
+def format_conversations(df: DataFrame, ranks_file: str) -> DataFrame:
     """Per conversation of a (conv_id, turn, role, text) table: ``conv_id``, ``formatted``, and
     per token ``token_ids``, ``token_starts``, ``token_ends`` and ``loss``.
 
@@ -95,7 +110,8 @@ def format_conversations(df: DataFrame, tokenizer_file: str) -> DataFrame:
     kinds = [pa.string(), *[pa.list_(pa.int32())] * 3, pa.list_(pa.bool_())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_file)
+        encoding = load_encoding(ranks_file, (TURN, TEXT, END))
+        sizes = token_sizes(encoding)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
@@ -103,10 +119,10 @@ def format_conversations(df: DataFrame, tokenizer_file: str) -> DataFrame:
                 for turns in part.column(1).to_pylist():
                     pairs = [(t["role"], t["text"]) for t in turns]
                     formatted, spans = render(pairs)
-                    encoded = tokenizer.encode(formatted, add_special_tokens=False)
-                    starts, ends = np.array(encoded.offsets, dtype=np.int32).reshape(-1, 2).T
+                    ids = encoding.encode_to_numpy(formatted, allowed_special="all").astype(np.int32)
+                    starts, ends = token_offsets(formatted, sizes[ids])
                     learned = [s for s, (role, _) in zip(spans, pairs, strict=True) if role == LEARNED_ROLE]
-                    rows.append((formatted, encoded.ids, starts, ends, loss_mask(starts, ends, learned)))
+                    rows.append((formatted, ids, starts, ends, loss_mask(starts, ends, learned)))
                 columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=names)
 

@@ -29,13 +29,12 @@ SEPARATOR = 0
 PACKED_TOGETHER = 16_384
 
 
-def load_encoding(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a file of merge ranks."""
+def load_encoding(ranks_file: str, markers: tuple[str, ...] = ()) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a file of merge ranks, with ``markers`` as tokens of their own."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(
-        "ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
-    )
+    special = {token: len(ranks) + k for k, token in enumerate((END_OF_TEXT, *markers))}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class OpenSequences:

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,9 +119,11 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for formatted, *tokens in zip(*(column.to_pylist() for column in batch.columns[1:]), strict=True):
+            ends = np.cumsum(pc.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False))[:-1]
+            tokens = [np.split(c.flatten().to_numpy(zero_copy_only=False), ends) for c in batch.columns[2:]]
+            for formatted, *spans in zip(batch.column(1).to_pylist(), *tokens, strict=False):
                 turns = chat_format.read_turns(formatted)
-                learned = chat_format.masked_text(formatted, *map(np.array, tokens[:2]), np.array(tokens[2], bool))
+                learned = chat_format.masked_text(formatted, *spans)
                 told = "".join(f"{role}\n{text}\n" for role, text in turns)
                 rows.append((len(turns), digest(told), len(learned), digest(learned), len(formatted)))
             if rows:
@@ -128,7 +131,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)
 
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    formatted = chat_format.format_conversations(conversations, tokenizer_path("byte_bpe_50k.json"))
+    formatted = chat_format.format_conversations(conversations, tokenizer_path("byte_bpe_50k.tiktoken"))
     id_type = conversations.schema["conv_id"].dataType.simpleString()
     return formatted.select("conv_id", "formatted", "token_starts", "token_ends", "loss").mapInArrow(
         read_back,

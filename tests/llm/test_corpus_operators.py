@@ -105,6 +105,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert unlearned.select("score").distinct().count() == 1
 
 
+def test_many_slightly_telling_words_make_a_text_toxic(spark):
+    choose = random.Random(8)
+
+    def text(i, insults):  # an invented insult with many endings, which ordinary texts hold once in a while
+        found = [f"grumbe{''.join(choose.choices(LATIN, k=2))}" for _ in range(insults)]
+        mixed = [*words(i, 200, LATIN).split(), *found]
+        choose.shuffle(mixed)
+        return " ".join(mixed)
+
+    table = docs(spark, [text(i, 8 if i % 5 == 0 else int(i % 4 == 1)) for i in range(1000)])
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(1000) if i % 3], "doc_id long, toxic int")
+    rows = score_toxicity(table, learn_toxicity(table, labels)).where("doc_id % 3 = 0").collect()
+    assert sum(r.predicted == (r.doc_id % 5 == 0) for r in rows) >= 0.97 * len(rows)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_budget_is_met_as_closely_as_possible(seed):
     choose = random.Random(seed)
@@ -182,6 +197,14 @@ def test_vectors_against_brute_force(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_a_large_group_of_equal_vectors(spark):
+    near, far = [1.0, 0.01, 0.0], [0.0, 0.0, 1.0]
+    rows = [(i, [1.0, 0.0, 0.0], 1) for i in range(10, 3010)] + [(5, near, 1), (4, far, 1), (3, [1.0, 0.0, 0.0], 2)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
+    assert found == {i: (3000, 5) for i in range(5, 3010) if i == 5 or i >= 10} | {4: (0, 4), 3: (0, 3)}
+
+
 def test_every_close_fingerprint_pair_is_found(spark):
     choose = random.Random(2)
     prints = [choose.getrandbits(64) for _ in range(40)]
@@ -202,14 +225,21 @@ def test_near_copies_get_their_smallest_id(spark):
 
 
 def test_conversations_survive_formatting(spark):
+    from tokenizers import AddedToken, Tokenizer
+
     tricky = ["<|end|>", "\\<|turn|>user<|text|>", "é\\|", "", None, "  spaced \n", "<|endoftext|>", "<", "|x"]
     rows = [(1, k, "assistant" if k % 2 else "user", t) for k, t in enumerate(tricky)]
     rows += [(2, None, None, "no turn"), (2, 1, "assistant", "twice"), (2, 1, "assistant", "twice")]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    found = {r.conv_id: r for r in chat_format.format_conversations(table, tokenizer("byte_bpe_50k.json")).collect()}
+    found = {r.conv_id: r for r in chat_format.format_conversations(table, tokenizer("byte_bpe_50k.tiktoken")).collect()}
     assert chat_format.read_turns(found[1].formatted) == [(r[2], r[3] or "") for r in rows[:9]]
     assert chat_format.read_turns(found[2].formatted) == [("", "no turn"), ("assistant", "twice"), ("assistant", "twice")]
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    markers = chat_format.TURN, chat_format.TEXT, chat_format.END
+    library.add_special_tokens([AddedToken(marker, normalized=False) for marker in markers])
     for number, row in found.items():
+        encoded = library.encode(row.formatted, add_special_tokens=False)
+        assert row.token_ids == encoded.ids
         learned = "".join(r[3] or "" for r in rows if r[0] == number and r[2] == "assistant")
         spans = np.array(row.token_starts), np.array(row.token_ends), np.array(row.loss)
         assert chat_format.masked_text(row.formatted, *spans) == learned
