@@ -27,11 +27,12 @@ BINS = 1024
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each size to take, so that their words come closest to ``budget`` from below.
+    """How many documents of each size to take, so that their words fill ``budget`` without exceeding it.
 
-    Every size first gives its share of the budget, then the longest
-    documents fill up all but the last ``EXACT_WORDS`` words, and a bounded
-    knapsack over the documents left fits those.
+    Every size first gives its share of the budget, so short and long
+    documents both stay in the mix; then the longest documents fill up all
+    but the last ``EXACT_WORDS`` words, and a bounded knapsack over the
+    documents left comes as close as they allow. No document left would fit.
     """
     taken = np.zeros(len(sizes), dtype=np.int64)
     whole = int((sizes * counts).sum())

@@ -5,6 +5,7 @@ repeated rows, and a column whose name an operator might use itself.
 """
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -121,12 +122,18 @@ def test_many_slightly_telling_words_make_a_text_toxic(spark):
 
 
 @pytest.mark.parametrize("seed", range(5))
-def test_budget_is_met_as_closely_as_possible(seed):
+def test_budget_is_filled_until_no_document_fits(seed):
     choose = random.Random(seed)
     sizes, counts = np.array(choose.sample(range(3, 40), 5)), np.array([choose.randint(1, 3) for _ in range(5)])
     budget = choose.randint(0, int((sizes * counts).sum()) + 5)
     taken = mixing.fit_budget(sizes, counts, budget)
-    assert (taken >= 0).all() and (taken <= counts).all() and (sizes * taken).sum() <= budget
+    assert (taken >= 0).all() and (taken <= counts).all()
+    left, rest = budget - int((sizes * taken).sum()), counts - taken
+    assert left >= 0 and all(size > left for size in sizes[rest > 0])
+    # brute force: no choice among the documents left beyond the shares comes closer
+    shares = np.minimum(counts, counts * budget // int((sizes * counts).sum()))
+    choices = itertools.product(*(range(a, b + 1) for a, b in zip(shares, counts, strict=True)))
+    assert left == min(budget - sum(sizes * c) for c in choices if sum(sizes * c) <= budget)
 
 
 def test_mix_meets_targets_and_reruns_agree(spark):
