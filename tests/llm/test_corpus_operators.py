@@ -6,16 +6,18 @@ repeated rows, and a column whose name an operator might use itself.
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from searchlens.llm import chat_format, mixing, packing, token_counts
+from searchlens.llm import chat_format, mixing, packing, token_counts, toxicity
 from searchlens.llm.components import connected_components
 from searchlens.llm.embedding_dedup import near_duplicate_vectors
 from searchlens.llm.exact_dedup import copy_groups, drop_copies
@@ -121,6 +123,60 @@ def test_many_slightly_telling_words_make_a_text_toxic(spark):
     assert sum(r.predicted == (r.doc_id % 5 == 0) for r in rows) >= 0.97 * len(rows)
 
 
+def brute_evidence(counted):
+    """Tells a word's evidence by Kneser-Ney models in plain dictionaries; ``counted`` has (text, toxic) rows."""
+
+    def grams(word):
+        padded = "^" * (toxicity.ORDER - 1) + word + "$"
+        return [padded[k : k + toxicity.ORDER] for k in range(len(word) + 1)]
+
+    levels = [({}, {})]
+    for text, toxic in counted:
+        for gram in itertools.chain.from_iterable(map(grams, text.split())):
+            levels[0][1 - toxic][gram] = levels[0][1 - toxic].get(gram, 0) + 1
+    for _ in range(toxicity.ORDER - 1):
+        levels.append(tuple(dict(Counter(gram[1:] for gram in found)) for found in levels[-1]))
+    contexts = [tuple({} for _ in found) for found in levels]
+    for level, of_level in zip(levels, contexts, strict=True):
+        for found, into in zip(level, of_level, strict=True):
+            for gram, n in found.items():
+                into.setdefault(gram[:-1], []).append(n)
+    letters = Counter(levels[-1][0]) + Counter(levels[-1][1])
+    whole = sum(letters.values()) + 0.5 * len(letters) + 1
+
+    def chance(gram, side, depth=0):
+        if len(gram) == 1:
+            return (letters[gram] + 0.5) / whole
+        shorter, seen = chance(gram[1:], side, depth + 1), contexts[depth][side].get(gram[:-1])
+        if not seen:
+            return shorter
+        share = max(levels[depth][side].get(gram, 0) - toxicity.DISCOUNT, 0)
+        return (share + toxicity.DISCOUNT * len(seen) * shorter) / sum(seen)
+
+    def evidence(word):
+        total = sum(math.log(chance(gram, 0) / chance(gram, 1)) for gram in grams(word))
+        return total / (len(word) + 1 + toxicity.LENGTH_PRIOR)
+
+    return evidence
+
+
+@pytest.mark.parametrize("common", [1 << 20, 9000])
+def test_every_counted_letter_sequence_is_evidence(spark, monkeypatch, common):
+    monkeypatch.setattr(toxicity, "COMMON_GRAMS", common, raising=False)
+    choose = random.Random(4)
+    texts = [" ".join("".join(choose.choices("abcdefghijklmnopqrst", k=6)) for _ in range(30)) for _ in range(200)]
+    table = docs(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    model = learn_toxicity(table, labels)
+    fold = F.pmod(F.xxhash64("doc_id"), F.lit(toxicity.CALIBRATION_FOLDS))
+    counted = [(r.text, r.doc_id % 2) for r in table.where(fold != 0).collect()]
+    seen = sorted({word for text in texts for word in text.split()})[::3]
+    rows = toxicity.word_evidence(docs(spark, [*seen, *seen[:9]]), model, "doc_id", "text").collect()
+    assert len(rows) == len(seen) + 9
+    expected = brute_evidence(counted)
+    assert all(r.evidence == pytest.approx(expected(r.term), abs=1e-9) for r in rows)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_budget_is_filled_until_no_document_fits(seed):
     choose = random.Random(seed)
