@@ -2,7 +2,8 @@
 
 A learned rotation turns vectors into balanced binary codes. The codes are cut
 into substrings, each the key of one table, and vectors that share a bucket of
-any table are compared with their original numbers. Equal vectors are one
+any table are compared with their original numbers. Vectors of each length have
+a rotation and buckets of their own. Equal vectors are one
 entry of the index with a number of copies, so a group of copies costs no more
 than one vector; a large bucket of different vectors is compared in blocks.
 """
@@ -13,13 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.components import connected_components
 from searchlens.runtime import fresh_dir
 
-#: At most this many vectors teach the rotation; all vectors are indexed.
+#: At most this many vectors of a length teach its rotation; all vectors are indexed.
 ROTATION_ROWS = 20_000
 ROTATION_ROUNDS = 30
 CODE_BITS = 64
@@ -37,7 +39,9 @@ def learn_rotation(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     are fixed for the rotation and the rotation for the corners.
     """
     centre = sample.mean(axis=0)
-    _, axes = np.linalg.eigh(np.cov(sample - centre, rowvar=False) if len(sample) > 1 else np.eye(sample.shape[1]))
+    _, axes = np.linalg.eigh(
+        np.atleast_2d(np.cov(sample - centre, rowvar=False)) if len(sample) > 1 else np.eye(sample.shape[1])
+    )
     axes = axes[:, ::-1][:, :CODE_BITS]
     reduced = (sample - centre) @ axes
     random = np.random.default_rng(5)
@@ -145,12 +149,12 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Per row: its id, ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors of equal label are linked when found with a cosine of at least
+    Vectors of equal label and length are linked when found with a cosine of at least
     ``least_cosine``. ``component_id`` is the smallest id reachable over
     links. A row links with nothing, and stays, if its label or id is null or
-    its vector is null, empty, all zero, or has a null or non-finite entry,
-    or is not as long as most vectors. Ids are whole numbers; rows that
-    repeat an id count as copies and get one answer each.
+    its vector is null, empty, all zero, or has a null or non-finite entry.
+    Ids are whole numbers; rows that repeat an id count as copies and get one
+    answer each.
     """
     spark = df.sparkSession
     rows = _with_digests(df, id_column, vector_column, label_column)
@@ -159,27 +163,31 @@ def near_duplicate_vectors(
         F.min("id").cast("long").alias("id"), F.count(F.lit(1)).alias("copies")
     ).write.parquet(written)
     distinct = spark.read.parquet(written)
-    lengths = distinct.groupBy(F.size("vector").alias("n")).agg(F.sum("copies").alias("rows"))
-    usual = lengths.orderBy(F.desc("rows"), "n").first()
-    if usual is None:
+    lengths = [r.n for r in distinct.select(F.size("vector").alias("n")).distinct().collect()]
+    if not lengths:
         return rows.select(
             F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
             F.col("id").alias("component_id"), F.lit(True).alias("kept"),
         )
-    distinct = distinct.where(F.size("vector") == usual.n)
-    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(ROTATION_ROWS).select("vector").toArrow()
-    centre, axes = learn_rotation(_to_matrix(sample["vector"].combine_chunks()))
-    edges = [axes.shape[1] * k // TABLES for k in range(TABLES + 1)]
+    rotations = {}
+    for n in lengths:
+        sample = distinct.where(F.size("vector") == n).orderBy(F.xxhash64("id"), "id").limit(ROTATION_ROWS)
+        rotations[n] = learn_rotation(_to_matrix(sample.select("vector").toArrow()["vector"].combine_chunks()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                bits = (_to_matrix(batch.column(2)) - centre) @ axes >= 0
-                codes = np.stack(
-                    [bits[:, a:b] @ (1 << np.arange(b - a)) for a, b in zip(edges[:-1], edges[1:], strict=True)], axis=1
-                )
+                sizes = pc.list_value_length(batch.column(2)).to_numpy()
+                codes = np.zeros((batch.num_rows, TABLES), dtype=np.int64)
+                for n in np.unique(sizes).tolist():
+                    centre, axes = rotations[n]
+                    at = np.flatnonzero(sizes == n)
+                    bits = (_to_matrix(batch.column(2).take(pa.array(at))) - centre) @ axes >= 0
+                    edges = [axes.shape[1] * k // TABLES for k in range(TABLES + 1)]
+                    for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+                        codes[at, k] = bits[:, a:b] @ (1 << np.arange(b - a))
                 offsets = pa.array(np.arange(0, codes.size + 1, TABLES, dtype=np.int32))
-                packed = pa.ListArray.from_arrays(offsets, pa.array(codes.astype(np.int64).ravel()))
+                packed = pa.ListArray.from_arrays(offsets, pa.array(codes.ravel()))
                 yield pa.RecordBatch.from_arrays([*batch.columns, packed], names=["id", "copies", "vector", "label", "codes"])
 
     label_type = distinct.schema["label"].dataType.simpleString()
@@ -187,11 +195,11 @@ def near_duplicate_vectors(
         encode, f"id long, copies long, vector array<double>, label {label_type}, codes array<long>"
     )
     keyed = coded.select("*", F.posexplode("codes").alias("table", "code")).withColumn(
-        "bucket", F.xxhash64("label", "table", "code")
+        "bucket", F.xxhash64("label", F.size("vector"), "table", "code")
     )
     # a large bucket is cut into blocks, and every pair of blocks compared on its own
-    sizes = coded.select("label", F.posexplode("codes").alias("table", "code")).groupBy(
-        F.xxhash64("label", "table", "code").alias("bucket")
+    sizes = coded.select("label", F.size("vector").alias("length"), F.posexplode("codes").alias("table", "code")).groupBy(
+        F.xxhash64("label", "length", "table", "code").alias("bucket")
     ).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.count(F.lit(1)).alias("n"))
     placed = keyed.join(sizes.where("n > 1"), "bucket").withColumn(
         "block", F.pmod(F.xxhash64("id", F.lit(9)), F.col("blocks"))

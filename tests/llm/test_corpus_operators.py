@@ -268,6 +268,15 @@ def test_a_large_group_of_equal_vectors(spark):
     assert found == {i: (3000, 5) for i in range(5, 3010) if i == 5 or i >= 10} | {4: (0, 4), 3: (0, 3)}
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(i, [1.0, 2.0, 3.0], 1) for i in range(6)] + [(10, [1.0, 2.0], 1), (11, [1.0, 2.0], 1), (12, [1.0, 2.01], 1)]
+    rows += [(20, [1.0], 1), (21, [2.0], 1), (22, [-1.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
+    few = {10: (2, 10), 11: (2, 10), 12: (2, 10), 20: (1, 20), 21: (1, 20), 22: (0, 22)}
+    assert found == {i: (5, 0) for i in range(6)} | few
+
+
 def test_every_close_fingerprint_pair_is_found(spark):
     choose = random.Random(2)
     prints = [choose.getrandbits(64) for _ in range(40)]
