@@ -9,20 +9,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm import chat_format
 from searchlens.llm.embedding_dedup import near_duplicate_vectors
 from searchlens.llm.exact_dedup import copy_groups
 from searchlens.llm.language_id import identify_language, learn_profiles
+from searchlens.llm.merkle import fold_proof, proof_siblings, prove_rows, record_digest
 from searchlens.llm.mixing import mix_sources
 from searchlens.llm.packing import pack_documents
 from searchlens.llm.quality import learn_quality, score_quality
+from searchlens.llm.sharding import shard_rows
 from searchlens.llm.simhash_dedup import near_duplicates
 from searchlens.llm.texts import id_fold, read_table
 from searchlens.llm.token_counts import count_prefix_tokens, total_tokens
 from searchlens.llm.toxicity import learn_toxicity, score_toxicity
+from searchlens.llm.vector_codes import encode_vectors, learn_codebooks
 
 #: Longest document, in tokens, that fits the context of the model trained on.
 CONTEXT_TOKENS = 2048
@@ -137,3 +140,59 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         read_back,
         f"conv_id {id_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
     )
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document still belongs to the manifest after some of them were tampered with.
+
+    The tampering adds 1 to the length that every seventh document, by the
+    checksum of its id, says it has; its proof then leads to another root.
+    """
+    documents = read_table(spark, folder, "documents")
+
+    def digest(n_chars: Column) -> Column:
+        return record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    original = digest(F.col("n_chars"))
+    tampered = F.when(id_fold("doc_id", 7) == 0, digest(F.col("n_chars") + 1)).otherwise(original)
+    leaves = documents.select("doc_id", "lang", original.alias("leaf"), tampered.alias("presented"))
+    folded = fold_proof(F.col("row.presented"), F.col("proof"))
+    proven = prove_rows(leaves, "leaf", group="lang", order="doc_id")
+    return proven.select(
+        "row.doc_id",
+        "row.leaf",
+        "subroot",
+        "root",
+        F.sha2(proof_siblings(F.col("proof")), 256).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every complete vector, what it loses, and how much its label loses together."""
+    vectors = read_table(spark, folder, "embeddings")
+    codebooks = learn_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    rows = vectors.select(F.struct("vec_id", "label").alias("row"), "embedding")
+    coded = encode_vectors(rows, codebooks, "row")
+    labels = coded.groupBy(F.col("row.label").alias("label")).agg(F.try_sum("error").alias("label_error"))
+    hex_code = F.array_join(F.transform("code", lambda index: F.lpad(F.lower(F.hex(index)), 2, "0")), "")
+    return coded.join(labels, F.col("row.label").eqNullSafe(F.col("label"))).select(
+        "row.vec_id", hex_code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document: equally many in each, with equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    documents = read_table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.md5(text.cast("binary")).alias("content"),
+    )
+    placed = shard_rows(documents, links=["content"])
+    grown = F.lit(None).cast("int").alias("grown_shard")
+    return placed.select(
+        "row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown
+    )
