@@ -34,7 +34,7 @@ def with_total_before(
     partitions elsewhere.
     """
     def kept_apart(column: str) -> str:
-        while column in df.columns:
+        while column in (*df.columns, name):
             column = f"_{column}"
         return column
 

@@ -65,22 +65,31 @@ def shard_rows(
 
 
 def _propagate(nodes: DataFrame, shards: int, capacity: int, rounds: int) -> DataFrame:
-    """Rows of (id, weight, shard) for the linked rows that a shard accepted."""
-    shared = nodes.select(F.explode("links").alias("link")).groupBy("link").count().where("count > 1").select("link")
-    members = nodes.select("id", "weight", F.explode("links").alias("link")).join(shared, "link")
+    """Rows of (id, weight, shard) for the linked rows that a shard accepted.
+
+    Rows find their link's counts by link and shard, so that a link of very
+    many rows, which no shard accepts as a whole, is spread over all shards'
+    keys and never joined in one task.
+    """
     start = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-    state = stored(members.select("*", start.alias("shard"), F.lit(False).alias("accepted")), "shard-labels")
+    members = nodes.select("id", "weight", F.explode("links").alias("link"), start.alias("shard"))
+    every_shard = Window.partitionBy("link")
+
+    def held(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("rows"))
+
+    shared = held(members).withColumn("all", F.sum("rows").over(every_shard)).where(F.col("all") > 1)
+    linked = members.join(shared.select("link", "shard"), ["link", "shard"])
+    state = stored(linked.withColumn("accepted", F.lit(False)), "shard-labels")
     for _ in range(rounds):
-        held = state.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("rows"))
         # equal counts are told apart by a hash, so that no shard is preferred
-        lean = F.max(F.struct("rows", F.xxhash64("link", "shard").alias("tie"), "shard"))
-        leaning = held.groupBy("link").agg(lean.alias("lean"))
-        strongest = F.max(F.struct("lean.rows", "lean.tie", F.col("lean.shard").alias("shard"), "link"))
-        claims = state.join(leaning, "link").groupBy("id").agg(
-            F.first("weight").alias("weight"), F.first("shard").alias("held"), strongest.alias("claim")
+        lean = F.max(F.struct("rows", F.xxhash64("link", "shard").alias("tie"), F.col("shard").alias("to"), "link"))
+        leaning = held(state).select("link", "shard", lean.over(every_shard).alias("lean"))
+        claims = state.join(leaning, ["link", "shard"]).groupBy("id").agg(
+            F.first("weight").alias("weight"), F.first("shard").alias("held"), F.max("lean").alias("claim")
         )
         claims = claims.select(
-            "id", "weight", "held", F.col("claim.shard").alias("claimed"),
+            "id", "weight", "held", F.col("claim.to").alias("claimed"),
             F.pmod(F.xxhash64("claim.link"), F.lit(CLAIM_BINS)).alias("bin"),
         )
         up_to = Window.partitionBy("claimed").orderBy("size", "bin").rowsBetween(Window.unboundedPreceding, 0)
