@@ -42,6 +42,11 @@ def sessions_table(
     return read_sessions(spark, f"{source.rstrip('/')}/web_sessions.parquet", narrow=narrow, schema=schema)
 
 
+def filtered_sessions(spark: SparkSession, source: str, hostname: str, network: str) -> DataFrame:
+    """The sessions of every day that pass the hostname and network filters."""
+    return src.exclude_network(src.filter_hostname(sessions_table(spark, source), hostname), network)
+
+
 # --- scans and session filters ------------------------------------------------
 #
 # Each returns whole session rows (every declared column), so they can feed

@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.arrays import explode_computed, let
-from searchlens.plans.queries import HOSTNAME, NETWORK, sessions_table
+from searchlens.plans.queries import HOSTNAME, NETWORK, filtered_sessions
 from searchlens.plans.report import session_summaries
-from searchlens.sources.sessions import exclude_network, filter_hostname
 
 #: First day whose clicks test the ranking; earlier ones make it.
 SPLIT_DAY = "20260525"
@@ -136,22 +135,18 @@ def similar_terms(sessions: DataFrame, k: int = 10) -> DataFrame:
 # --- ready to run over a folder of tables ---------------------------------------
 
 
-def _kept(spark: SparkSession, source: str, hostname: str, network: str) -> DataFrame:
-    return exclude_network(filter_hostname(sessions_table(spark, source), hostname), network)
-
-
 def search_relevance_judgments(spark: SparkSession, source: str, hostname: str = HOSTNAME,
                                network: str = NETWORK) -> DataFrame:
     """How often each product was shown, clicked and bought under each search of the shop."""
-    return relevance_judgments(_kept(spark, source, hostname, network))
+    return relevance_judgments(filtered_sessions(spark, source, hostname, network))
 
 
 def evaluate_click_ranking(spark: SparkSession, source: str, split_day: str = SPLIT_DAY, hostname: str = HOSTNAME,
                            network: str = NETWORK) -> DataFrame:
     """How well the shop's clicks before ``split_day`` rank the products clicked later."""
-    return click_ranking_quality(_kept(spark, source, hostname, network), split_day)
+    return click_ranking_quality(filtered_sessions(spark, source, hostname, network), split_day)
 
 
 def similar_searches(spark: SparkSession, source: str, hostname: str = HOSTNAME, network: str = NETWORK) -> DataFrame:
     """The ten searches of the shop that lead to most of the same products, for every search."""
-    return similar_terms(_kept(spark, source, hostname, network))
+    return similar_terms(filtered_sessions(spark, source, hostname, network))
