@@ -8,10 +8,12 @@ database, so Spark itself removes the files of a dropped one.
 
 from __future__ import annotations
 
+import re
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.plans.daily import TODAY, day_minus, expiry_day, read_staged, staged_reports
@@ -26,14 +28,24 @@ def table_names(spark: SparkSession, database: str) -> list[str]:
     return sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
 
 
+def _is_valid(spark: SparkSession, job: Row, table: str) -> bool:
+    """Whether Spark takes the name of the job's table, and its patterns, tried on a single row."""
+    tests = (F.lit("").rlike(pattern) for pattern in (job.hostname_pattern, job.network_pattern))
+    try:
+        spark.range(1).select(*tests).collect()
+    except SparkRuntimeException:
+        return False
+    return re.fullmatch(r"\w+", table, re.ASCII) is not None
+
+
 def refresh_jobs(
     spark: SparkSession, jobs: DataFrame, sources: dict[str, DataFrame], database: str, today: str
 ) -> dict[str, str]:
     """Write yesterday's report of every job, in name order; returns what became of each job.
 
-    A job whose table of that day exists (``exists``), or whose session table
-    is not among ``sources`` (``unknown_source``), changes nothing, and later
-    jobs still run. Otherwise the report is written, even an empty one
+    A job whose table of that day exists (``exists``), whose session table is
+    not among ``sources`` (``unknown_source``), or whose patterns or table name
+    are not valid (``failed``), changes nothing, and later jobs still run. Otherwise the report is written, even an empty one
     (``written``), and then the one table that has left the job's retention is
     dropped, if it is there. Jobs that read the same sessions share one pass.
     """
@@ -45,6 +57,8 @@ def refresh_jobs(
             outcome[job.job_name] = "unknown_source"
         elif target.lower() in held:
             outcome[job.job_name] = "exists"
+        elif not _is_valid(spark, job, target):
+            outcome[job.job_name] = "failed"
         else:
             outcome[job.job_name] = "written"
             expired = None if job.total_days is None else job.dest_table.replace("{}", expiry_day(today, job.total_days))

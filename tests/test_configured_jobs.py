@@ -28,3 +28,17 @@ def test_jobs_write_refuse_and_expire(spark):
         spark.sql(f"DROP TABLE refreshed_jobs.{name}")
     assert {(r.table_name, r.user_revenue) for r in report_rows(spark, "refreshed_jobs").collect()} == {
         ("search_20171220", 100.0), ("search_20171220", None), ("search_20171220", 200.0)}
+
+
+def test_a_job_with_bad_settings_does_not_stop_the_others(spark):
+    spark.sql("CREATE DATABASE failing_jobs")
+    jobs = spark.createDataFrame([
+        ("a", "visits", "bad_{}", "shop(", "office", None),
+        ("b", "visits", "worse_{}", "shop", "[z", None),
+        ("c", "visits", "no name {}", "shop", "office", None),
+        ("d", "visits", "good_{}", "shop", "office", None),
+    ], JOBS)
+    outcome = refresh_jobs(spark, jobs, {"visits": sessions_df(spark, seven_sessions())}, "failing_jobs", "20171221")
+    assert outcome == {"a": "failed", "b": "failed", "c": "failed", "d": "written"}
+    assert table_names(spark, "failing_jobs") == ["good_20171220"]
+    assert report_rows(spark, "failing_jobs").count() == 4

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchlens.plans.anomalies import term_anomalies
+from searchlens.plans.attribution import path_attribution, search_walks
 from searchlens.plans.audit import audit_days
 from searchlens.plans.click_model import fit_click_model, result_showings
 from searchlens.plans.group_comparison import KPIS, compare_groups, visitor_figures
@@ -346,3 +347,48 @@ def test_audit_counts_rows_that_still_match(spark):
     assert [tuple(r) for r in audit_days(df, report, HOST, "none").collect()] == [("20260510", n, n, n, False)]
     found = {r.run_date: tuple(r[1:]) for r in audit_days(df, spark.createDataFrame(stored, HISTORY), HOST, "none").collect()}
     assert found == {"20260510": (n + 1, n, n - 1, True), "20260511": (1, 1, 0, True)}
+
+
+# --- attribution to searches ---------------------------------------------------------------------------------------
+
+
+def chance_to_buy(walks, removed=None):
+    """Chance that a walk of the fitted chain ends in a purchase if it is lost at ``removed``, by linear equations."""
+    steps = defaultdict(Counter)
+    for walk, revenue in walks:
+        for a, b in zip(["start", *walk], [*walk, "bought" if (revenue or 0) > 0 else "lost"]):
+            steps[a][b] += 1
+    states = [s for s in steps if s != removed]
+    matrix, ends = np.eye(len(states)), np.zeros(len(states))
+    for i, a in enumerate(states):
+        for b, n in steps[a].items():
+            if b in states:
+                matrix[i, states.index(b)] -= n / steps[a].total()
+            elif b == "bought":
+                ends[i] += n / steps[a].total()
+    return np.linalg.solve(matrix, ends)[states.index("start")]
+
+
+@pytest.mark.parametrize("held", [1 << 20, 0])
+def test_attribution_is_what_removing_a_term_costs(spark, held):
+    choose = random.Random(11)
+    walks = []
+    for _ in range(60):
+        steps = choose.choices(["a", "b", "c", "d", ""], weights=[5, 3, 2, 1, 1], k=choose.randint(1, 5))
+        walks.append(([s for s, _ in itertools.groupby(steps)], choose.choice([None, 0.0, 12.5, 40.0, -3.0])))
+    walks.append((["once"], None))
+    found = path_attribution(spark.createDataFrame(walks, "walk array<string>, revenue double"), held).collect()
+    whole = chance_to_buy(walks)
+    want = {s: whole - chance_to_buy(walks, s) for s in {x for w, _ in walks for x in w}}
+    assert {r.search: r.effect for r in found} == pytest.approx(want)
+    assert {r.search: r.share for r in found} == pytest.approx({s: e / sum(want.values()) for s, e in want.items()})
+    assert sum(r.revenue for r in found) == pytest.approx(sum(r for _, r in walks if r and r > 0))
+
+
+def test_attribution_without_a_purchase_and_walks_of_visits(spark):
+    visits = sessions_df(spark, seven_sessions()[1:3] + [session("9", 1, "20260510", 5, [hit(1, "/")])])
+    walks = search_walks(visits)
+    assert {(tuple(r.walk), r.revenue) for r in walks.collect()} == {
+        (("search-string",), None), (("search-string", "search-another-string"), None)}
+    assert {tuple(r[1:]) for r in path_attribution(walks).collect()} == {(0.0, 0.0, 0.0)}
+    assert path_attribution(walks.limit(0)).count() == 0
