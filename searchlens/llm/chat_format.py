@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.llm.packing import load_encoding
+from searchlens.llm.packing import TextEncoder
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: The role whose texts are learned.
@@ -110,8 +110,8 @@ def format_conversations(df: DataFrame, ranks_file: str) -> DataFrame:
     kinds = [pa.string(), *[pa.list_(pa.int32())] * 3, pa.list_(pa.bool_())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_file, (TURN, TEXT, END))
-        sizes = token_sizes(encoding)
+        encoder = TextEncoder(ranks_file, (TURN, TEXT, END))
+        sizes = token_sizes(encoder.encoding)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
@@ -119,7 +119,7 @@ def format_conversations(df: DataFrame, ranks_file: str) -> DataFrame:
                 for turns in part.column(1).to_pylist():
                     pairs = [(t["role"], t["text"]) for t in turns]
                     formatted, spans = render(pairs)
-                    ids = encoding.encode_to_numpy(formatted, allowed_special="all").astype(np.int32)
+                    ids = encoder.encode(formatted).astype(np.int32)
                     starts, ends = token_offsets(formatted, sizes[ids])
                     learned = [s for s, (role, _) in zip(spans, pairs, strict=True) if role == LEARNED_ROLE]
                     rows.append((formatted, ids, starts, ends, loss_mask(starts, ends, learned)))

@@ -26,13 +26,29 @@ EXACT_WORDS = 50_000
 BINS = 1024
 
 
+def even_share(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each size to take so that all sizes are taken alike, also where each is rare.
+
+    Leaves about four of the longest documents' words of the budget, or
+    ``EXACT_WORDS`` if that is less, for an exact fit.
+    """
+    whole = int((sizes * counts).sum())
+    words = max(budget - min(4 * int(sizes.max()), EXACT_WORDS), 0)
+    # from the longest down, the share of all documents so far, rounded down, never exceeds the words
+    down = np.argsort(-sizes)
+    so_far = [int(n) * words // whole for n in np.cumsum(np.where(sizes > 0, counts, 0)[down])]
+    taken = np.zeros(len(sizes), dtype=np.int64)
+    taken[down] = np.diff(so_far, prepend=0)
+    return taken
+
+
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each size to take, so that their words fill ``budget`` without exceeding it.
 
-    Every size first gives its share of the budget, so short and long
-    documents both stay in the mix; then the longest documents fill up all
-    but the last ``EXACT_WORDS`` words, and a bounded knapsack over the
-    documents left comes as close as they allow. No document left would fit.
+    Most of it goes to documents of all sizes alike, see :func:`even_share`.
+    For the rest the longest documents fill up all but the last
+    ``EXACT_WORDS`` words, and a bounded knapsack over the documents left
+    comes as close as they allow. No document left would fit.
     """
     taken = np.zeros(len(sizes), dtype=np.int64)
     whole = int((sizes * counts).sum())
@@ -40,7 +56,7 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
         return taken
     if budget >= whole:
         return np.where(sizes > 0, counts, 0)
-    taken = np.where(sizes > 0, [int(c) * budget // whole for c in counts], 0).astype(np.int64)
+    taken = even_share(sizes, counts, budget)
     left = budget - int((sizes * taken).sum())
     for k in np.argsort(-sizes):
         if left <= EXACT_WORDS or sizes[k] <= 0:
@@ -103,7 +119,7 @@ def mix_sources(
 ) -> DataFrame:
     """All rows of ``df`` with how often the mix takes each one.
 
-    Adds ``mix_size`` (words of the text; 0 for null), ``mix_source_size``,
+    Keeps every column of ``df``, whatever its name, and adds ``mix_size`` (words of the text; 0 for null), ``mix_source_size``,
     ``mix_target`` (words for the row's source) and ``mix_copies``; columns
     of these names are replaced. A null source is a source of its own. Rows
     without words are never taken. A rerun takes the same rows; of rows that
@@ -111,13 +127,15 @@ def mix_sources(
     their source, length and hashed id, so a source or length that holds
     most rows is still spread over many tasks.
     """
-    size = F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORDS)), F.lit(0)).cast("long")
-    order = F.xxhash64(F.col(id_column), F.lit(seed))
-    rows = df.drop("mix_size", "mix_source_size", "mix_target", "mix_copies").withColumns(
-        {"mix_size": size, "mix_order": order, "mix_bin": F.pmod(order, F.lit(BINS)),
-         # one key for null and named sources
-         "mix_source": F.coalesce(F.concat(F.lit("="), F.col(source_column)), F.lit(""))}
-    )
+    added = ("mix_size", "mix_source_size", "mix_target", "mix_copies")
+    kept = [name for name in df.columns if name not in added]
+    rows = df.select(
+        F.struct(*(F.col(f"`{name}`") for name in kept)).alias("row"),
+        F.coalesce(F.regexp_count(F.col(f"`{text_column}`"), F.lit(WORDS)), F.lit(0)).cast("long").alias("mix_size"),
+        F.xxhash64(F.col(f"`{id_column}`"), F.lit(seed)).alias("mix_order"),
+        # one key for null and named sources
+        F.coalesce(F.concat(F.lit("="), F.col(f"`{source_column}`")), F.lit("")).alias("mix_source"),
+    ).withColumn("mix_bin", F.pmod("mix_order", F.lit(BINS)))
     bins = rows.groupBy("mix_source", "mix_size", "mix_bin").agg(F.count(F.lit(1)).alias("n"))
     lengths = bins.groupBy("mix_source", "mix_size").agg(F.sum("n").alias("n"))
     totals = lengths.groupBy("mix_source").agg(F.sum(F.col("mix_size") * F.col("n")).alias("source_size"))
@@ -140,11 +158,11 @@ def mix_sources(
     quotas = bins.withColumn("before", before).join(chosen, ["mix_source", "mix_size"]).select(
         *keys, "source_size", "target", "repeats", (F.col("taken") - F.col("before")).alias("quota")
     )
-    ranked = F.row_number().over(Window.partitionBy(*keys).orderBy("mix_order", id_column))
+    ranked = F.row_number().over(Window.partitionBy(*keys).orderBy("mix_order", F.col("row").getField(id_column)))
     copies = F.when(F.col("mix_size") > 0, F.col("repeats") + (ranked <= F.col("quota")).cast("long"))
     return (
         rows.join(quotas, keys)
         .withColumn("mix_copies", F.coalesce(copies, F.lit(0)))
         .withColumnsRenamed({"source_size": "mix_source_size", "target": "mix_target"})
-        .select(*rows.columns[: -4], "mix_size", "mix_source_size", "mix_target", "mix_copies")
+        .select(*(F.col("row").getField(name).alias(name) for name in kept), *added)
     )

@@ -9,6 +9,7 @@ Every task packs the documents it reads, so nothing is shuffled.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ from searchlens.llm.texts import bounded
 
 #: How the vocabulary's tokenizer splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space, as the pattern understands it, in a run too long for it.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 END_OF_TEXT = "<|endoftext|>"
 #: Ends every document.
 SEPARATOR = 0
@@ -37,6 +40,36 @@ def load_encoding(ranks_file: str, markers: tuple[str, ...] = ()) -> tiktoken.En
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+class TextEncoder:
+    """Encodes whole texts of any length as :func:`load_encoding`'s tokenizer does.
+
+    That tokenizer fails on very long runs of white space, since its pattern
+    keeps a way back for each character. Such runs are found here and
+    encoded as what the pattern makes of them: one piece, which leaves the last
+    character to a word that follows.
+    """
+
+    def __init__(self, ranks_file: str, markers: tuple[str, ...] = ()) -> None:
+        self.encoding = load_encoding(ranks_file, markers)
+        self.piece = tiktoken.Encoding(
+            "piece", pat_str="(?s:.+)", mergeable_ranks=self.encoding._mergeable_ranks, special_tokens={}
+        )
+        self.markers = tuple(self.encoding.special_tokens_set)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The token ids of a text; markers in it are tokens of their own."""
+        parts, done = [], 0
+        for run in LONG_BLANK.finditer(text):
+            start, end = run.span()
+            end -= end < len(text) and not text.startswith(self.markers, end)
+            parts += [self._encode(text[done:start]), self.piece.encode_to_numpy(text[start:end])]
+            done = end
+        return np.concatenate([*parts, self._encode(text[done:])]) if parts else self._encode(text)
+
+    def _encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special="all")
+
+
 class OpenSequences:
     """Open sequences by remaining room: a segment tree whose leaf r holds those with room r."""
 
@@ -105,7 +138,7 @@ def pack_documents(
     names = [id_column, "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_file)
+        encoder = TextEncoder(ranks_file)
         arrow_type, next_sequence = None, TaskContext.get().partitionId() << 32
         waiting: list[list] = []
 
@@ -127,7 +160,7 @@ def pack_documents(
         for batch in bounded(batches, 1):
             arrow_type, full = batch.column(0).type, []
             for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                tokens = np.append(encoding.encode_to_numpy(text, allowed_special="all"), SEPARATOR).astype("<u4")
+                tokens = np.append(encoder.encode(text), SEPARATOR).astype("<u4")
                 whole = len(tokens) // capacity * capacity
                 for start in range(0, whole, capacity):
                     piece = tokens[start : start + capacity].tobytes()

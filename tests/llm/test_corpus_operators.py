@@ -21,7 +21,7 @@ from searchlens.llm import chat_format, mixing, packing, token_counts, toxicity
 from searchlens.llm.components import connected_components
 from searchlens.llm.embedding_dedup import near_duplicate_vectors
 from searchlens.llm.exact_dedup import copy_groups, drop_copies
-from searchlens.llm.language_id import identify_language, learn_profiles
+from searchlens.llm.language_id import gram_counts, identify_language, learn_profiles
 from searchlens.llm.quality import learn_quality, score_quality
 from searchlens.llm.simhash_dedup import close_pairs, fingerprint, near_duplicates
 from searchlens.llm.toxicity import learn_toxicity, score_toxicity
@@ -51,6 +51,41 @@ def words(seed, n, syllables):
 LATIN, NORDIC = ["ta", "ri", "mo", "que", "sal"], ["kj", "øy", "and", "ste", "ald"]
 
 
+def brute_profile(texts):
+    """The n-grams of some texts as strings, most frequent first, with their counts."""
+    found = Counter()
+    for text in texts:
+        for word in re.findall(r"[^\W\d_]+", text.lower()):
+            padded = f" {word} "
+            found.update(padded[i : i + n] for n in range(1, 5) for i in range(len(padded) - n + 1)
+                         if padded[i : i + n].strip())
+    return found
+
+
+def test_ngrams_are_counted_apart():
+    text = "Ação 東京都に東京 x1y, ДОМ-дома " + words(3, 500, NORDIC)
+    grams, counts = gram_counts(text)
+    expected = brute_profile([text])
+    assert sorted(counts.tolist()) == sorted(expected.values()) and len(grams) == len(expected)
+
+
+def test_languages_without_shared_letters_and_odd_tables(spark):
+    known = docs(spark, ["東京都に住む", "서울에 살다", "東に", None], lang={0: "ja", 1: "ko", 2: "ja", 3: "ko"})
+    profiles = learn_profiles(known, "text", "lang")
+    rows = identify_language(docs(spark, ["東 東京 " * 100_000, "에"]), profiles).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in rows] == ["ja", "ko"]
+    assert learn_profiles(known.limit(0), "text", "lang") == {}
+    assert identify_language(known.limit(0), profiles).count() == 0
+
+
+def test_wide_letters_have_places_of_their_own():
+    letters = [chr(c) for c in [*range(97, 123), *range(1900, 2100), *range(0x4E00, 0x5200), *range(0xAC00, 0xAE00)]]
+    whole = [toxicity.word_grams([letter])[0].tolist() for letter in letters]
+    assert len({tuple(grams) for grams in whole}) == len(letters)
+    grams, word = toxicity.word_grams(["東京", "ab", "é"])
+    assert np.bincount(word).tolist() == [5, 3, 2]
+
+
 def test_language_on_held_out_texts(spark):
     known = docs(spark, [words(i, 60, LATIN if i % 2 else NORDIC) for i in range(20)],
                  lang={i: "la" if i % 2 else "no" for i in range(20)})
@@ -187,11 +222,28 @@ def test_budget_is_filled_until_no_document_fits(seed):
     left, rest = budget - int((sizes * taken).sum()), counts - taken
     assert left >= 0 and all(size > left for size in sizes[rest > 0])
     # brute force: no choice among the documents left beyond the shares comes closer
-    shares = np.minimum(counts, counts * budget // int((sizes * counts).sum()))
+    shares = np.minimum(counts, mixing.even_share(sizes, counts, budget)) if budget < int((sizes * counts).sum()) else counts
     choices = itertools.product(*(range(a, b + 1) for a, b in zip(shares, counts, strict=True)))
     assert left == min(budget - sum(sizes * c) for c in choices if sum(sizes * c) <= budget)
 
 
+def test_rare_lengths_are_taken_alike():
+    sizes = np.arange(100, 2100)
+    taken = mixing.fit_budget(sizes, np.ones(2000, dtype=np.int64), int(sizes.sum()) // 2)
+    assert int((sizes * taken).sum()) == int(sizes.sum()) // 2
+    assert all(90 <= part.sum() <= 110 for part in np.split(taken, 10))
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    table = docs(spark, [words(i, 1 + i % 9, LATIN) for i in range(50)] + [" " * 70_000 + "x " * 70_000])
+    names = ["target", "quota", "mix_bin", "mix_order", "repeats", "source_size", "n", "mix_source", "taken", "a.b"]
+    wide = table.select("*", *(F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in names))
+    rows = mixing.mix_sources(wide).collect()
+    assert rows[0].__fields__[: len(wide.columns)] == wide.columns and len(rows) == 51
+    assert all(r[name] == f"{name} {r.doc_id}" for r in rows for name in names)
+    assert {r.mix_size for r in rows if r.doc_id == 50} == {70_000}
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     texts = [words(i, 1 + i % 37, LATIN) for i in range(600)] + [None, "", " "]
     table = docs(spark, texts, source={i: None if i % 7 == 0 else f"s{i % 7 % 4}" for i in range(603)})
@@ -208,6 +260,20 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_long_white_space_is_encoded_as_the_library_does(monkeypatch):
+    marker = "<|turn|>"
+    encoder = packing.TextEncoder(tokenizer("byte_bpe_50k.tiktoken"), (marker,))
+    for run in (" " * 5_000_000, "\n" * 5_000_000, "a" * 5_000_000, "\u3000\t" * 50_000):
+        for text in (run, f"x{run}y", f"x{run}{marker}y{run}"):
+            assert encoder.encoding.decode(encoder.encode(text)) == text
+    # with a lower limit, runs that the library can take get its ids
+    monkeypatch.setattr(packing, "LONG_BLANK", re.compile(packing.LONG_BLANK.pattern.replace("10000", "3")))
+    choose = random.Random(12)
+    for _ in range(2000):
+        text = "".join(choose.choices([" ", "  ", "    ", "\n", "\t", "\x1c", "\xa0", "a", "é1", ".", "'s", marker], k=12))
+        assert encoder.encode(text).tolist() == encoder.encoding.encode(text, allowed_special="all")
+
+
 def test_prefix_counts_equal_encoding_each_prefix(spark):
     from tokenizers import Tokenizer
 
