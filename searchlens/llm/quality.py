@@ -1,8 +1,10 @@
 """Text quality from random-indexing word vectors and a small neural network.
 
-Every word has a fixed random index vector. A word's own vector is the sum of
-the index vectors of its neighbours over the whole corpus, so words used
-alike have like vectors. A document is the mean and the spread of its words'
+Every word has a random index vector. A word's own vector is the sum of the
+index vectors of its neighbours over the whole corpus, so words used alike have
+like vectors. Words are told apart down to one in ``RAREST_WORD`` of all
+words; rarer ones have too few neighbours to learn from and count as
+"a rare word", whose share of a text says something too. A document is the mean and the spread of its words'
 vectors, which a two-layer network turns into the chance of good quality;
 a temperature fitted on held-back rows calibrates that chance.
 """
@@ -10,7 +12,7 @@ a temperature fitted on held-back rows calibrates that chance.
 from __future__ import annotations
 
 import re
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,12 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from searchlens.llm.texts import bounded, map_texts
+from searchlens.runtime import stored
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
-#: Words are hashed to this many ids, so the vectors have a fixed total size.
-WORD_IDS = 1 << 15
+#: A word has a vector of its own if it makes up at least one in so many of the corpus; so there are at most so many.
+RAREST_WORD = 400_000
 DIMENSIONS = 32
 #: Entries of +1 or -1 in an index vector; the others are 0.
 INDEX_ENTRIES = 4
@@ -34,25 +38,41 @@ HIDDEN = 32
 _CACHED_WORDS = 400_000
 
 
+def word_key(word: str) -> int:
+    """A word's 64-bit key."""
+    return xxh64_intdigest(word.encode("utf-8", "replace")) - (1 << 63)
+
+
 class WordIds(dict):
-    """The id of each word, remembered for the words met last."""
+    """The place of each word's key among ``keys``, remembered for the words met last.
+
+    All other words share the place after the last key.
+    """
+
+    def __init__(self, keys: np.ndarray) -> None:
+        super().__init__()
+        self.keys = keys
+        self.places = {key: place for place, key in enumerate(keys.tolist())}
+
+    def __reduce__(self):
+        return WordIds, (self.keys,)
 
     def __missing__(self, word: str) -> int:
         if len(self) > _CACHED_WORDS:
             self.clear()
-        self[word] = found = zlib.crc32(word.encode("utf-8", "replace")) % WORD_IDS
+        self[word] = found = self.places.get(word_key(word), len(self.keys))
         return found
 
 
-def index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Positions and signs of the non-zero entries of each id's index vector, the same everywhere.
+def index_vectors(words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and signs of the non-zero entries of each word's index vector, the same everywhere.
 
-    One more row than ids, with signs 0, stands for the gap between texts.
+    The last one, with signs 0, stands for the gap between texts.
     """
     random = np.random.default_rng(20)
-    positions = random.integers(0, DIMENSIONS, (WORD_IDS + 1, INDEX_ENTRIES))
-    signs = random.choice([-1.0, 1.0], (WORD_IDS + 1, INDEX_ENTRIES))
-    signs[WORD_IDS] = 0
+    positions = random.integers(0, DIMENSIONS, (words + 1, INDEX_ENTRIES))
+    signs = random.choice([-1.0, 1.0], (words + 1, INDEX_ENTRIES))
+    signs[words] = 0
     return positions, signs
 
 
@@ -62,19 +82,45 @@ def word_ids(text: str, ids: WordIds) -> np.ndarray:
     return np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
 
 
-def learn_word_vectors(df: DataFrame, text_column: str = "text") -> np.ndarray:
-    """A unit vector per word id, from the neighbours of every word of every text.
+def common_words(df: DataFrame, text_column: str = "text") -> np.ndarray:
+    """The keys, ascending, of all words that make up at least one in ``RAREST_WORD`` of the corpus."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: Counter = Counter()
+
+        def emit() -> pa.RecordBatch:
+            keys = pa.array(map(word_key, words), pa.int64())
+            return pa.RecordBatch.from_arrays([keys, pa.array(words.values(), pa.int64())], names=["word", "n"])
+
+        for batch in bounded(batches, 0):
+            for text in batch.column(0).to_pylist():
+                words.update(TOKEN.findall(text))
+            if len(words) > _CACHED_WORDS:
+                yield emit()
+                words.clear()
+        yield emit()
+
+    texts = df.select(F.col(text_column).alias("text")).dropna()
+    counts = stored(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    whole = counts.agg(F.sum("n")).first()[0] or 0
+    found = counts.where(F.col("n") * RAREST_WORD >= whole).select("word").toArrow()
+    return np.sort(found["word"].to_numpy())
+
+
+def learn_word_vectors(df: DataFrame, keys: np.ndarray, text_column: str = "text") -> np.ndarray:
+    """A unit vector per word of ``keys`` and one for all others, from the neighbours of every word of every text.
 
-    Tasks add up whole matrices of fixed size and shuffle their rows once.
+    Tasks add up whole matrices and shuffle their rows once.
     """
+    words_known = len(keys) + 1
     columns = [f"v{k}" for k in range(DIMENSIONS)]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        positions, signs = index_vectors()
-        ids = WordIds()
-        size = (WORD_IDS + 1) * DIMENSIONS
+        positions, signs = index_vectors(words_known)
+        ids = WordIds(keys)
+        size = (words_known + 1) * DIMENSIONS
         total = np.zeros(size)
-        gap = np.full(WINDOW, WORD_IDS)
+        gap = np.full(WINDOW, words_known)
         for batch in bounded(batches, 0):
             texts = [part for text in batch.column(0).to_pylist() for part in (word_ids(text, ids), gap)]
             words = np.concatenate(texts)
@@ -82,14 +128,14 @@ def learn_word_vectors(df: DataFrame, text_column: str = "text") -> np.ndarray:
                 for word, near in ((words[:-away], words[away:]), (words[away:], words[:-away])):
                     for k in range(INDEX_ENTRIES):
                         total += np.bincount(word * DIMENSIONS + positions[near, k], signs[near, k], size)
-        sums = total.reshape(-1, DIMENSIONS)[:WORD_IDS].astype(np.int64)
+        sums = total.reshape(-1, DIMENSIONS)[:words_known].astype(np.int64)
         met = np.flatnonzero(np.abs(sums).sum(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(met), *map(pa.array, sums[met].T)], names=["word", *columns])
 
     rows = df.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     parts = rows.mapInArrow(add_up, "word long, " + ", ".join(f"{c} long" for c in columns))
     table = parts.groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
-    vectors = np.zeros((WORD_IDS, DIMENSIONS))
+    vectors = np.zeros((words_known, DIMENSIONS))
     if table.num_rows:
         vectors[table["word"].to_numpy()] = np.stack([table[c].to_numpy() for c in columns], axis=1)
     length = np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -101,9 +147,8 @@ def pool(text: str, vectors: np.ndarray, ids: WordIds) -> np.ndarray:
     words = word_ids(text, ids)
     if not len(words):
         return np.zeros(2 * DIMENSIONS + 2, dtype=np.float32)
-    times = np.bincount(words, minlength=WORD_IDS)
-    met = np.flatnonzero(times)
-    share = (times[met] / len(words)).astype(np.float32)
+    met, times = np.unique(words, return_counts=True)
+    share = (times / len(words)).astype(np.float32)
     mean = share @ vectors[met]
     spread = np.sqrt(np.maximum(share @ vectors[met] ** 2 - mean**2, 0))
     return np.concatenate([mean, spread, [np.log1p(len(words)) / 5, np.log(len(met) / len(words))]])
@@ -111,8 +156,9 @@ def pool(text: str, vectors: np.ndarray, ids: WordIds) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """Word vectors, the network's weights, and its temperature."""
+    """The words known by their keys, their vectors, the network's weights, and its temperature."""
 
+    keys: np.ndarray
     vectors: np.ndarray
     layers: list[np.ndarray] | None = None
     centre: np.ndarray | None = None
@@ -186,11 +232,12 @@ def learn_quality(
     At most ``TRAINING_ROWS`` labelled rows train it, chosen by a hash of the
     id. Rows with a null id or label teach the network nothing.
     """
-    model = QualityModel(learn_word_vectors(df, text_column))
+    keys = common_words(df, text_column)
+    model = QualityModel(keys, learn_word_vectors(df, keys, text_column))
     marks = labels.select(F.col(id_column).alias("id"), (F.col(label_column) > 0).cast("int").alias("good"))
     chosen = marks.dropna().orderBy(F.xxhash64("id", F.lit(1)), "id").limit(TRAINING_ROWS)
     rows = df.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
-    vectors, ids = model.vectors, WordIds()
+    vectors, ids = model.vectors, WordIds(keys)
 
     def compute(texts: list[str]) -> list[pa.Array]:
         return [pa.array([pool(text, vectors, ids).tolist() for text in texts], pa.list_(pa.float32()))]
@@ -211,7 +258,7 @@ def score_quality(
     Null and empty texts get the score of a text without words. Repeated rows
     are answered each.
     """
-    ids = WordIds()
+    ids = WordIds(model.keys)
 
     def compute(texts: list[str]) -> list[pa.Array]:
         inputs = np.stack([pool(text, model.vectors, ids) for text in texts])

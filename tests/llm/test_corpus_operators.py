@@ -17,7 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from searchlens.llm import chat_format, mixing, packing, token_counts, toxicity
+from searchlens.llm import chat_format, mixing, packing, quality, token_counts, toxicity
 from searchlens.llm.components import connected_components
 from searchlens.llm.embedding_dedup import near_duplicate_vectors
 from searchlens.llm.exact_dedup import copy_groups, drop_copies
@@ -119,6 +119,20 @@ def test_copies_against_brute_force_also_when_hashes_collide(spark, content_hash
     assert drop_copies(table.limit(0)).count() == 0 == copy_groups(table.limit(0)).count()
 
 
+def test_common_words_have_vectors_of_their_own(spark, monkeypatch):
+    texts = [" ".join(f"w{i}" for i in range(5000)), "w1 w2 w3 東京 !? " * 200_000, None, ""]
+    table = docs(spark, texts)
+    monkeypatch.setattr(quality, "RAREST_WORD", 1_010_000)  # every word is common enough
+    ids = quality.WordIds(quality.common_words(table))
+    assert sorted(ids[w] for w in {*texts[0].split(), "東京", "!?"}) == list(range(5002))
+    monkeypatch.setattr(quality, "RAREST_WORD", 10)
+    keys = quality.common_words(table)
+    ids = quality.WordIds(keys)
+    assert {ids[w] for w in ("w1", "w2", "w3", "東京", "!?")} == set(range(5)) and ids["w4"] == ids["new"] == 5
+    assert quality.learn_word_vectors(table, keys).shape == (6, quality.DIMENSIONS)
+    assert not len(quality.common_words(table.limit(0)))
+
+
 def test_quality_on_held_out_texts(spark):
     good = [words(i, 40, LATIN) + "." for i in range(150)]
     bad = [" | ".join(words(i, 30, LATIN).split()) + " ***" for i in range(150)]
