@@ -173,7 +173,7 @@ def test_many_slightly_telling_words_make_a_text_toxic(spark):
 
 
 def brute_evidence(counted):
-    """Tells a word's evidence by Kneser-Ney models in plain dictionaries; ``counted`` has (text, toxic) rows."""
+    """Tells a text's evidence by Kneser-Ney models in plain dictionaries; ``counted`` has (text, toxic) rows."""
 
     def grams(word):
         padded = "^" * (toxicity.ORDER - 1) + word + "$"
@@ -202,13 +202,30 @@ def brute_evidence(counted):
         share = max(levels[depth][side].get(gram, 0) - toxicity.DISCOUNT, 0)
         return (share + toxicity.DISCOUNT * len(seen) * shorter) / sum(seen)
 
-    def evidence(word):
-        total = sum(math.log(chance(gram, 0) / chance(gram, 1)) for gram in grams(word))
-        return total / (len(word) + 1 + toxicity.LENGTH_PRIOR)
+    def evidence(text):
+        found, words = 0, set(text.split())
+        for word in words:
+            per_letter = sum(math.log(chance(gram, 0) / chance(gram, 1)) for gram in grams(word)) / (len(word) + 1)
+            ratio = math.exp(per_letter * min(len(word) + 1, toxicity.WORD_LETTERS))
+            found += math.log(1 - toxicity.TOXIC_SHARE + toxicity.TOXIC_SHARE * ratio)
+        return found / (len(words) + toxicity.WORDS_PRIOR)
 
     return evidence
 
 
+def test_long_clean_texts_are_not_toxic_and_one_long_word_does_not_decide(spark):
+    texts = [f"{words(i, 60, LATIN)} {'grumbeast vilewort' if i % 5 == 0 else ''}" for i in range(300)]  # invented insults
+    odd = [words(7, 30_000, LATIN), words(8, 1, LATIN) * 100_000, "\n" * 200_000]
+    table = docs(spark, [*texts, *odd])
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, toxic int")
+    model = learn_toxicity(table, labels)
+    rows = {r.doc_id: r.predicted for r in score_toxicity(table, model).collect()}
+    assert [rows[i] for i in (0, 1, 300, 301, 302)] == [1, 0, 0, 0, 0]
+    assert score_toxicity(table.limit(0), model).count() == 0
+    one_class = score_toxicity(table, learn_toxicity(table, labels.where("toxic = 0")))
+    assert one_class.select("score", "predicted").distinct().collect() == [(one_class.first().score, 0)]
+
+
 @pytest.mark.parametrize("common", [1 << 20, 9000])
 def test_every_counted_letter_sequence_is_evidence(spark, monkeypatch, common):
     monkeypatch.setattr(toxicity, "COMMON_GRAMS", common, raising=False)
@@ -219,11 +236,13 @@ def test_every_counted_letter_sequence_is_evidence(spark, monkeypatch, common):
     model = learn_toxicity(table, labels)
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(toxicity.CALIBRATION_FOLDS))
     counted = [(r.text, r.doc_id % 2) for r in table.where(fold != 0).collect()]
-    seen = sorted({word for text in texts for word in text.split()})[::3]
-    rows = toxicity.word_evidence(docs(spark, [*seen, *seen[:9]]), model, "doc_id", "text").collect()
-    assert len(rows) == len(seen) + 9
+    seen = sorted({word for text in texts for word in text.split()})
+    asked = [*seen[:300], *seen[:9], "", "123", "".join(seen[:5]), *(" ".join(seen[k : k + 7] * 2) for k in range(0, 700, 7))]
+    rows = toxicity.text_evidence(docs(spark, asked), model, "doc_id", "text").collect()
+    assert len(rows) == len(asked)
     expected = brute_evidence(counted)
-    assert all(r.evidence == pytest.approx(expected(r.term), abs=1e-9) for r in rows)
+    for r in rows:
+        assert r.evidence == pytest.approx(expected(asked[r.doc_id].replace("123", "")), abs=1e-9)
 
 
 @pytest.mark.parametrize("seed", range(5))
