@@ -322,6 +322,29 @@ def test_prefix_counts_equal_encoding_each_prefix(spark):
         assert row.within == max([c for c, t in zip(row.prefix_chars, row.prefix_tokens, strict=True) if t <= 4], default=0)
 
 
+def test_counts_inside_long_words_equal_encoding_each_prefix(spark):
+    from tokenizers import Tokenizer
+
+    path = tokenizer("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    choose = random.Random(3)
+    parts = ["東京", "都", "。", "the", "ing", "a", "aaaa", "'", "'s", "!!", "1", "e\u0301", "\u0301", "İ", "ß", "😀", "한", "\u1112\u1161", "<|endoftext|>", "<|end", "\xa0"]
+    texts = [" ".join("".join(choose.choices(parts, k=choose.randint(1, 60))) for _ in range(3)) for _ in range(300)]
+    texts += ["".join(choose.choices("東京都中央区日本橋", k=3000)), "a" * 2000, "'" * 500 + "s" * 40, " " * 500 + "b" * 50]
+    counted = token_counts.count_prefix_tokens(docs(spark, texts), path)
+    within = token_counts.chars_within(F.col("prefix_chars"), F.col("prefix_tokens"), 30)
+    for row in counted.withColumn("within", within).collect():
+        text = texts[row.doc_id]
+        assert row.prefix_chars == sorted(set(row.prefix_chars)) and row.prefix_chars[-1] == len(text)
+        prefixes = library.encode_batch([text[:n] for n in row.prefix_chars], add_special_tokens=False)
+        assert list(map(len, prefixes)) == row.prefix_tokens
+        assert row.within == max([c for c, t in zip(row.prefix_chars, row.prefix_tokens, strict=True) if t <= 30], default=0)
+        assert row.within > 0
+    huge = token_counts.count_prefix_tokens(docs(spark, ["京" * 200_000, "\n" * 1_000_000]), path).collect()
+    assert [len(r.prefix_chars) for r in huge] == [12_500, 0]
+    assert token_counts.count_prefix_tokens(docs(spark, texts).limit(0), path).count() == 0
+
+
 def brute_components(nodes, pairs):
     found = {n: n for n in nodes}
     for _ in nodes:
