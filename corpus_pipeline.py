@@ -37,11 +37,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with close fingerprints: the one with the smallest id.
 
-    A document without an id stays.
+    A document is known by its id and its text, so different texts that share
+    an id are judged apart. A missing id counts as the smallest.
     """
-    found = near_duplicates(docs)
-    dropped = found.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns))
+    keyed = docs.select(row.alias("row"), key.alias("key"), "text")
+    found = near_duplicates(keyed, id_column="key")
+    dropped = found.where("key != component_id").select("key").distinct()
+    return keyed.join(dropped, "key", "left_anti").select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

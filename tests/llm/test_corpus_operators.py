@@ -17,7 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from searchlens.llm import chat_format, mixing, packing, quality, token_counts, toxicity
+from searchlens.llm import chat_format, embedding_dedup, mixing, packing, quality, token_counts, toxicity
 from searchlens.llm.components import connected_components
 from searchlens.llm.embedding_dedup import near_duplicate_vectors
 from searchlens.llm.exact_dedup import copy_groups, drop_copies
@@ -390,6 +390,42 @@ def test_a_large_group_of_equal_vectors(spark):
     assert found == {i: (3000, 5) for i in range(5, 3010) if i == 5 or i >= 10} | {4: (0, 4), 3: (0, 3)}
 
 
+def test_links_are_found_over_many_buckets_of_vectors(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BUCKET", 8)
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 16)
+    random_numbers = np.random.default_rng(2)
+    base = random_numbers.normal(size=(900, 24))
+    crowd = base[0] + random_numbers.normal(scale=0.05, size=(60, 24))
+    vectors = np.concatenate([base, base[:300] + random_numbers.normal(scale=0.12, size=(300, 24)), crowd])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = (units @ units.T >= 0.98) & ~np.eye(len(vectors), dtype=bool)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(table).collect()}
+    assert all(found[i] <= close[i].sum() for i in found)
+    assert sum(found.values()) >= 0.95 * close.sum() > 3000
+
+
+def test_vectors_compared_stay_few_as_the_table_grows():
+    random_numbers = np.random.default_rng(3)
+    units = random_numbers.normal(size=(4000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+
+    def compared(vectors):
+        index = embedding_dedup.learn_index(units, vectors, 0.98)
+        codes = embedding_dedup.to_codes(units, index.centre, index.axes)
+        apart = codes[:2000, None] ^ codes[None, 2000:]
+        return vectors * sum(((apart & mask) == 0).mean() for mask in index.masks)
+
+    assert compared(200_000) < 4 * compared(10_000) < 4 * 1000
+
+
+def test_different_vectors_with_one_id_do_not_link_their_neighbours(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (9, [1.0, 0.02], 1), (9, [0.0, 1.0], 1), (5, [0.01, 1.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = sorted((r.vec_id, r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect())
+    assert found == [(1, 2, 1), (2, 2, 1), (5, 1, 5), (9, 1, 5), (9, 2, 1)]
+
+
 def test_vectors_of_every_length_are_linked(spark):
     rows = [(i, [1.0, 2.0, 3.0], 1) for i in range(6)] + [(10, [1.0, 2.0], 1), (11, [1.0, 2.0], 1), (12, [1.0, 2.01], 1)]
     rows += [(20, [1.0], 1), (21, [2.0], 1), (22, [-1.0], 1)]
@@ -478,3 +514,14 @@ def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert 0 < len({r.doc_id for r in packed}) <= 31
     assert zlib.crc32(packed[0].tokens) >= 0
+
+
+def test_near_copies_with_a_repeated_or_missing_id(spark):
+    import corpus_pipeline
+
+    text, other = "Ten words that two documents share but for their capitals", "a text of its own about boats and harbours"
+    rows = [(1, text, "x"), (2, text.lower(), "x"), (2, other, "x"), (None, other.upper(), "x"), (4, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, text), (None, other.upper()), (4, None)}
