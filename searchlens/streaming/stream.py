@@ -27,7 +27,7 @@ from searchlens.operators import rollup
 from searchlens.operators.rollup import results_struct
 from searchlens.plans.report import SESSION_COLUMNS, FLAT_REPORT_COLUMNS, session_summaries
 from searchlens.schema import report_sessions_schema
-from searchlens.sources.sessions import exclude_network, filter_hostname, shard_suffix
+from searchlens.sources.sessions import exclude_network, filter_hostname, read_stream, shard_suffix
 
 RUN_KEYS = ["run_date", "fullvisitorid", "date"]
 #: Declared, so that a stream that kept no session reads as an empty report.
@@ -40,17 +40,8 @@ PARTIALS = (
 def read_session_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
 ) -> DataFrame:
-    """Session rows as a stream of Parquet files appearing in folder ``path``.
-
-    ``file_glob`` keeps only matching file names, for a folder that holds
-    other tables too.
-    """
-    reader = spark.readStream.schema(report_sessions_schema())
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(path)
+    """Session rows as a stream of Parquet files (see :func:`searchlens.sources.sessions.read_stream`)."""
+    return read_stream(spark, path, report_sessions_schema(), max_files_per_trigger, file_glob)
 
 
 def _trigger(writer, available_now: bool):

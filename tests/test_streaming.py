@@ -1,6 +1,8 @@
 """The streams give the batch results however rows are batched or restarted."""
 
-from searchlens.plans import views
+import pytest
+
+from searchlens.plans import daily, views
 from searchlens.plans.report import search_kpis
 from searchlens.schema import report_sessions_schema
 from searchlens.streaming import finalize_search_kpis, start_search_kpis_stream, start_session_search_stats_stream
@@ -64,6 +66,23 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     assert spark_rows(finalize_search_kpis(spark, parts)) == spark_rows(_batch_report(spark, rows))
 
 
+@pytest.mark.parametrize("layout", ["file", "files", "days"])
+def test_streams_read_a_table_in_any_layout(spark, tmp_path, layout):
+    rows = _rows_with_shards()
+    table, events = sessions_df(spark, rows), spark.range(9)
+    for name, df in (("web_sessions", table), ("events", events)):
+        path = tmp_path / f"{name}.parquet"
+        if layout == "days" and name == "web_sessions":
+            df.write.partitionBy("shard_name").parquet(str(path))
+        elif layout == "file":
+            df.coalesce(1).write.parquet(str(tmp_path / "parts" / name))
+            next((tmp_path / "parts" / name).glob("part-*")).rename(path)
+        else:
+            df.repartition(3).write.parquet(str(path))
+    report = daily.stream_search_kpis_query(spark, str(tmp_path), HOST, NET)
+    assert spark_rows(report) == spark_rows(_batch_report(spark, rows))
+
+
 def test_stream_reads_the_narrow_schema():
     names = report_sessions_schema()["hits"].dataType.elementType["eventInfo"].dataType.names
     assert names == ["eventCategory", "eventLabel"]
