@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchlens.runtime import fresh_dir
+from searchlens.sources.sessions import read_stream
 
 EVENTS = "event_id long, ts timestamp_ntz, user_id long, event_type string"
 #: What is kept of an event.
@@ -74,17 +75,13 @@ def start_event_stream(
     Each micro-batch is a partition of its own in ``kept_path``. A batch that
     runs again after a stop replaces that partition, so no event is lost.
     """
-    reader = spark.readStream.schema(EVENTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    events = read_stream(spark, source_path, EVENTS, max_files_per_trigger, file_glob)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         rows = kept_events(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
         rows.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(kept_path)
 
-    writer = reader.parquet(source_path).writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -6,6 +6,7 @@ from searchlens.plans import daily, views
 from searchlens.plans.report import search_kpis
 from searchlens.schema import report_sessions_schema
 from searchlens.streaming import finalize_search_kpis, start_search_kpis_stream, start_session_search_stats_stream
+from searchlens.streaming.events import stream_event_sessions
 from searchlens.streaming.stream import write_partials
 from tests.compare import spark_rows
 from tests.samples import seven_sessions, sessions_df
@@ -69,7 +70,9 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
 @pytest.mark.parametrize("layout", ["file", "files", "days"])
 def test_streams_read_a_table_in_any_layout(spark, tmp_path, layout):
     rows = _rows_with_shards()
-    table, events = sessions_df(spark, rows), spark.range(9)
+    table, events = sessions_df(spark, rows), spark.sql(
+        "SELECT id AS event_id, TIMESTAMP_NTZ '2026-05-01 10:00:00' AS ts, id % 3 AS user_id, 'view' AS event_type FROM range(9)"
+    )
     for name, df in (("web_sessions", table), ("events", events)):
         path = tmp_path / f"{name}.parquet"
         if layout == "days" and name == "web_sessions":
@@ -79,8 +82,11 @@ def test_streams_read_a_table_in_any_layout(spark, tmp_path, layout):
             next((tmp_path / "parts" / name).glob("part-*")).rename(path)
         else:
             df.repartition(3).write.parquet(str(path))
+    stats = daily.stream_session_search_stats_query(spark, str(tmp_path))
+    assert spark_rows(stats) == spark_rows(views.session_search_stats(table))
     report = daily.stream_search_kpis_query(spark, str(tmp_path), HOST, NET)
     assert spark_rows(report) == spark_rows(_batch_report(spark, rows))
+    assert sorted(r.events for r in stream_event_sessions(spark, str(tmp_path)).collect()) == [3, 3, 3]
 
 
 def test_stream_reads_the_narrow_schema():
