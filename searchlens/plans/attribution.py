@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,8 @@ from searchlens.runtime import stored
 
 #: Pairs of successive terms that every task may hold, 16 bytes each; with more, walks are followed by joins.
 MOST_HELD_STEPS = 1 << 22
+#: With at most this many pairs of terms, met or not, tasks hold a chance for each: as much memory as for those steps.
+MOST_HELD_CHANCES = 2 * MOST_HELD_STEPS
 #: Walks with a smaller chance are no longer followed.
 LEAST_CHANCE = 1e-13
 
@@ -38,7 +39,7 @@ def search_walks(sessions: DataFrame) -> DataFrame:
     def merged(searches: Column) -> Column:
         return F.filter(searches, lambda x, i: (i == 0) | (x != F.get(searches, i - 1)))
 
-    searches = F.filter(F.transform(built("hits"), lambda h: h["search"]), lambda x: x.isNotNull())
+    searches = F.filter(F.transform(built("searches"), lambda o: o["slug"]), lambda x: x.isNotNull())
     return sessions.select(let(searches, merged).alias("walk"), session_revenue().alias("revenue")).where(F.size("walk") > 0)
 
 
@@ -54,20 +55,35 @@ def walk_steps(walks: DataFrame) -> DataFrame:
 def _followed_in_tasks(steps: DataFrame) -> DataFrame:
     """Rows of (search, meetings, bought), each task following the walks of its own terms."""
     spark = steps.sparkSession
-    table = steps.toPandas()
-    place, names = pd.factorize(table.search)
-    visits = np.bincount(place, table.steps)
-    ends = np.bincount(place, table.bought) / visits
-    inner = table.next.notna().to_numpy()
-    after = pd.Index(names).get_indexer(table.next[inner])
+    totals = steps.groupBy("search").agg(F.sum("steps").alias("visits"), F.sum("bought").alias("bought")).toPandas()
+    visits, ends = totals.visits.to_numpy(), (totals.bought / totals.visits).to_numpy()
+    terms = spark.createDataFrame(list(enumerate(totals.search)), "id long, search string")
+    numbered = steps.join(terms.withColumnRenamed("id", "before"), "search").join(
+        terms.select(F.col("id").alias("after"), F.col("search").alias("next")), "next")
+    before, after, times = (c.to_numpy() for c in numbered.select("before", "after", "steps").toArrow().columns)
     order = np.argsort(after, kind="stable")
-    before, chance = place[inner][order], (table.steps[inner] / visits[place[inner]]).to_numpy()[order]
-    reached, starts = np.unique(after[order], return_index=True)
-    shared = spark.sparkContext.broadcast((before, chance, reached, starts, ends))
-    at_once = max((1 << 22) // max(len(before), len(names), 1), 1)
+    chance = (times / visits[before])[order]
+    before, after = before[order].astype(np.int32), after[order].astype(np.int32)
+    reached, starts = np.unique(after, return_index=True)
+    shared = spark.sparkContext.broadcast((before, after, chance, reached, starts, ends))
+    at_once = max((1 << 22) // max(len(before), len(ends), 1), 1)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # all walks at once: meetings are the inverse of what a step leaves of a walk
+        before, after, chance, _, _, ends = shared.value
+        left = np.eye(len(ends))
+        left[before, after] -= chance
+        for batch in batches:
+            terms = batch.column(0).to_numpy()
+            own = (terms, np.arange(len(terms)))
+            wanted = np.zeros((len(ends), len(terms) + 1))
+            wanted[own], wanted[:, -1] = 1, ends
+            found = np.linalg.solve(left, wanted)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(found[own]), pa.array(found[terms, -1])], names=["id", "meetings", "bought"])
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, chance, reached, starts, ends = shared.value
+        before, _, chance, reached, starts, ends = shared.value
         for batch in batches:
             for first in range(0, batch.num_rows, at_once):
                 part = batch.slice(first, at_once)
@@ -84,8 +100,8 @@ def _followed_in_tasks(steps: DataFrame) -> DataFrame:
                     bought += ends @ walks
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(meetings), pa.array(bought)], names=["id", "meetings", "bought"])
 
-    found = spark.range(len(names)).mapInArrow(follow, "id long, meetings double, bought double")
-    terms = spark.createDataFrame(list(enumerate(names)), "id long, search string")
+    followed = solve if len(ends) ** 2 <= MOST_HELD_CHANCES else follow
+    found = spark.range(len(ends)).mapInArrow(followed, "id long, meetings double, bought double")
     return terms.join(found, "id").drop("id")
 
 
@@ -132,4 +148,5 @@ def search_path_attribution(
     spark: SparkSession, source: str, hostname: str = HOSTNAME, network: str = NETWORK
 ) -> DataFrame:
     """How much of the shop's revenue each search term contributed to."""
-    return path_attribution(search_walks(filtered_sessions(spark, source, hostname, network)))
+    fields = ["hitNumber", "page.hostname", "eventInfo.eventCategory", "eventInfo.eventLabel"]
+    return path_attribution(search_walks(filtered_sessions(spark, source, hostname, network, hit_fields=fields)))

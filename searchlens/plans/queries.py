@@ -42,9 +42,12 @@ def sessions_table(
     return read_sessions(spark, f"{source.rstrip('/')}/web_sessions.parquet", narrow=narrow, schema=schema)
 
 
-def filtered_sessions(spark: SparkSession, source: str, hostname: str, network: str) -> DataFrame:
-    """The sessions of every day that pass the hostname and network filters."""
-    return src.exclude_network(src.filter_hostname(sessions_table(spark, source), hostname), network)
+def filtered_sessions(
+    spark: SparkSession, source: str, hostname: str, network: str, *, hit_fields: Sequence[str] = ()
+) -> DataFrame:
+    """The sessions of every day that pass the hostname and network filters (``hit_fields`` as in :func:`sessions_table`)."""
+    sessions = sessions_table(spark, source, hit_fields=hit_fields)
+    return src.exclude_network(src.filter_hostname(sessions, hostname), network)
 
 
 # --- scans and session filters ------------------------------------------------

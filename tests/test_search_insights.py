@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from searchlens.plans import attribution
 from searchlens.plans.anomalies import term_anomalies
 from searchlens.plans.attribution import path_attribution, search_walks
 from searchlens.plans.audit import audit_days
@@ -369,8 +370,9 @@ def chance_to_buy(walks, removed=None):
     return np.linalg.solve(matrix, ends)[states.index("start")]
 
 
-@pytest.mark.parametrize("held", [1 << 20, 0])
-def test_attribution_is_what_removing_a_term_costs(spark, held):
+@pytest.mark.parametrize(("held", "chances"), [(1 << 20, 1 << 20), (1 << 20, 0), (0, 0)])
+def test_attribution_is_what_removing_a_term_costs(spark, monkeypatch, held, chances):
+    monkeypatch.setattr(attribution, "MOST_HELD_CHANCES", chances)
     choose = random.Random(11)
     walks = []
     for _ in range(60):
@@ -385,6 +387,13 @@ def test_attribution_is_what_removing_a_term_costs(spark, held):
     assert sum(r.revenue for r in found) == pytest.approx(sum(r for _, r in walks if r and r > 0))
 
 
+def test_walks_need_only_the_searches_of_a_visit(spark):
+    visits = sessions_df(spark, seven_sessions())
+    searches = F.transform("hits", lambda h: F.struct(h["hitNumber"].alias("hitNumber"), h["eventInfo"].alias("eventInfo")))
+    assert Counter(map(str, search_walks(visits.withColumn("hits", searches)).collect())) == Counter(
+        map(str, search_walks(visits).collect()))
+
+
 def test_attribution_without_a_purchase_and_walks_of_visits(spark):
     visits = sessions_df(spark, seven_sessions()[1:3] + [session("9", 1, "20260510", 5, [hit(1, "/")])])
     walks = search_walks(visits)
