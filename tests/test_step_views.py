@@ -3,10 +3,11 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from searchlens.functions.sql import register_sql_functions
 from searchlens.plans import queries, relevance, views
-from searchlens.plans.report import visitor_day_terms
+from searchlens.plans.report import session_summaries, visitor_day_terms
 from searchlens.sources.sessions import union_sessions
 from tests.samples import blank, buy, click, hit, session, sessions_df, show
 
@@ -150,3 +151,12 @@ def test_top_terms_of_a_day(spark):
     found = views.top_search_terms(visitor_day_terms(df), k=3).select("date", "rank", "search", "visitors", "freq").collect()
     assert {tuple(r) for r in found} == {
         (DAY, 1, "c", 5, 5), (DAY, 2, "a", 3, 4), (DAY, 3, "b", 3, 3), ("20260511", 1, "d", 1, 1)}
+
+
+def test_summaries_mark_only_hits_that_tell_something(spark, visits):
+    views_only = [hit(n, "/busca?q=Botas", products=show("bt-1")) for n in range(6, 90)]
+    long = session("5", 7, DAY, 30, [*BUYER[5], *views_only, hit(90, "/busca?q=Botas")])
+    lean, full = (session_summaries(sessions_df(spark, [BUYER, ODD, *EMPTY, long]), ["fullvisitorid"], full=f) for f in (False, True))
+    entries = [sorted(map(str, s.select("fullvisitorid", "purchases", "entries").collect())) for s in (lean, full)]
+    assert entries[0] == entries[1]
+    assert {r[0]: r[1] for r in lean.select("fullvisitorid", F.size("hits")).collect()}["5"] == 5
