@@ -268,7 +268,9 @@ search_segments_window = _over_sessions(views.search_segments_window)
 remove_accents = _over_sessions(views.remove_accents_view, "eventInfo.eventLabel")
 slugify = _over_sessions(views.slugify_view, "eventInfo.eventCategory", "eventInfo.eventLabel")
 config_sku = _over_sessions(views.config_sku_view, "product.productSku")
-is_search_url = _over_sessions(views.is_search_url_view)
+is_search_url = _over_sessions(
+    views.is_search_url_view, "hitNumber", "page.pagePath", "eventInfo.eventCategory", "eventInfo.eventLabel"
+)
 
 
 def date_key_format(spark: SparkSession, source: str) -> DataFrame:

@@ -160,3 +160,8 @@ def test_summaries_mark_only_hits_that_tell_something(spark, visits):
     entries = [sorted(map(str, s.select("fullvisitorid", "purchases", "entries").collect())) for s in (lean, full)]
     assert entries[0] == entries[1]
     assert {r[0]: r[1] for r in lean.select("fullvisitorid", F.size("hits")).collect()}["5"] == 5
+
+
+def test_phrase_and_page_need_no_products(spark, visits):
+    pages = F.transform("hits", lambda h: F.struct(*(h[f].alias(f) for f in ("hitNumber", "page", "eventInfo"))))
+    assert rows(views.is_search_url_view(visits.withColumn("hits", pages))) == rows(views.is_search_url_view(visits))
