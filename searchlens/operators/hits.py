@@ -5,14 +5,13 @@ rules as the in-row logic are window functions partitioned by the session:
 
 * segment = running count of search hits in hit-number order, NULL lowest;
   the default RANGE frame gives hits with equal hit numbers one value;
-* phrase = label of the first hit of the segment in hit order (hit number,
-  search hits first, then array position);
+* phrase = label of the last search so far that is the first of its hit
+  number, in hit order (hit number, search hits first, then array position);
 * last hit = the session's highest hit number.
 
-Both windows partition by the session key; after one repartition on that
-key they share it, so the plan has one exchange.  A session is one window
-partition, so the largest unit of work is one session, however many hits
-one visitor has.
+All windows share one exchange on the session key and one sort in hit order,
+so a task holds its rows once.  A session is one window partition, so the
+largest unit of work is one session, however many hits one visitor has.
 """
 
 from __future__ import annotations
@@ -45,15 +44,16 @@ def flat_hits(sessions: DataFrame, keep: list[str], key: str = "session_key") ->
 def segment_hits(hits: DataFrame, key: str | list[str] = "session_key") -> DataFrame:
     """Add ``segment``, ``phrase``, ``search`` and ``last_hit`` to flat hits."""
     keys = [key] if isinstance(key, str) else list(key)
-    hn = F.col("hitNumber").asc_nulls_first()
-    running = Window.partitionBy(*keys).orderBy(hn).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    segmented = hits.repartition(*keys).withColumn(
-        "segment", F.sum(F.col("is_search").cast("bigint")).over(running)
-    )
-    opening = Window.partitionBy(*keys, "segment").orderBy(hn, F.col("is_search").desc(), F.col("pos"))
-    phrase = F.first(F.when(F.col("is_search"), F.col("eventLabel")), ignorenulls=False).over(opening)
+    number = F.col("hitNumber").asc_nulls_first()
+    order = [F.col("is_search").desc(), F.col("pos")]
+    # the finest order comes first: the windows after it need no other sort
+    opens = F.col("is_search") & (F.row_number().over(Window.partitionBy(*keys, "hitNumber").orderBy(*order)) == 1)
+    opened = hits.repartition(*keys).withColumn("phrase", F.when(opens, F.struct("eventLabel")))
+    so_far = Window.partitionBy(*keys).orderBy(number, *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = Window.partitionBy(*keys).orderBy(number).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        segmented.withColumn("phrase", phrase)
+        opened.withColumn("phrase", F.last("phrase", ignorenulls=True).over(so_far)["eventLabel"])
+        .withColumn("segment", F.sum(F.col("is_search").cast("bigint")).over(running))
         .withColumn("search", slugify("phrase"))
         .withColumn("last_hit", F.max("hitNumber").over(Window.partitionBy(*keys)))
     )

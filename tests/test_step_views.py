@@ -165,3 +165,9 @@ def test_summaries_mark_only_hits_that_tell_something(spark, visits):
 def test_phrase_and_page_need_no_products(spark, visits):
     pages = F.transform("hits", lambda h: F.struct(*(h[f].alias(f) for f in ("hitNumber", "page", "eventInfo"))))
     assert rows(views.is_search_url_view(visits.withColumn("hits", pages))) == rows(views.is_search_url_view(visits))
+
+
+def test_windowed_segments_sort_the_hits_once(spark, visits):
+    found = views.search_segments_window(visits)
+    assert rows(found) == rows(views.search_carry_forward(visits))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
