@@ -31,8 +31,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchlens.llm.ordering import with_total_before
 from searchlens.llm.texts import bounded, map_texts
-from searchlens.runtime import fresh_dir
+from searchlens.runtime import fresh_dir, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Letters predicted from the ones before them: n-grams of this length.
@@ -44,8 +45,6 @@ FIRST_WIDE = 1984
 DISCOUNT = 0.75
 #: At most this many n-grams are looked up in memory; rarer ones are joined.
 COMMON_GRAMS = 1 << 20
-#: At most this many labelled rows calibrate the score.
-CALIBRATION_ROWS = 20_000
 #: One labelled row in this many is left out of the counts for calibration.
 CALIBRATION_FOLDS = 6
 #: The share of a toxic document's words that the toxic model speaks for.
@@ -179,8 +178,9 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Learn from the rows of ``df`` that ``labels`` marks 1 (toxic) or 0.
 
-    Letter counts cover all labelled rows but one in ``CALIBRATION_FOLDS``;
-    at most ``CALIBRATION_ROWS`` of those left out set the middle of the score.
+    Every labelled row is used: one in ``CALIBRATION_FOLDS`` to set the middle
+    of the score, all others for the letter counts. The middle needs rows that
+    were not counted, since the model knows the words of those that were.
     Rows with a null id, text or label teach nothing. Without labelled rows of
     both classes there is nothing to compare, and every text scores alike.
     """
@@ -189,37 +189,38 @@ def learn_toxicity(
         F.col(id_column).alias("id"), (F.col(label_column) > 0).cast("int").alias("toxic")
     ).dropna()
     fold = F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_FOLDS))
-    # labels grow with the texts, so they are never broadcast; hashing them spares sorting the texts
-    counted = marks.where(fold != 0).hint("shuffle_hash")
-    labelled = texts.where(fold != 0).join(counted, "id").select("text", "toxic")
-    written = fresh_dir(df.sparkSession, "letter-counts")
-    count_grams(labelled).write.parquet(written)
-    counts = df.sparkSession.read.parquet(written)
+
+    def labelled(rows: Column) -> DataFrame:
+        # labels grow with the texts, so they are never broadcast; hashing them spares sorting the texts
+        return texts.where(rows).join(marks.where(rows).hint("shuffle_hash"), "id").select("toxic", "text")
+
+    counts = stored(count_grams(labelled(fold != 0).select("text", "toxic")), "letter-counts")
     if not all(counts.agg(F.sum("toxic"), F.sum("ordinary")).first()):
         return ToxicityModel(None)
     model = ToxicityModel(counts)
-    chosen = marks.where(fold == 0).orderBy(F.xxhash64("id", F.lit(1)), "id").limit(CALIBRATION_ROWS)
-    held = texts.where(fold == 0).join(F.broadcast(chosen), "id")
-    scored = text_evidence(held.select(F.struct("id", "toxic").alias("row"), "text"), model, "row", "text")
-    calibration = scored.select("row.toxic", "evidence").toArrow()
-    middle = _best_cut(*(column.to_numpy() for column in calibration.columns))
+    middle = best_cut(text_evidence(labelled(fold == 0), model, "toxic", "text").select("toxic", "evidence"))
     if middle and middle > 0:  # a text without a letter has no evidence and must stay below
         model.middle = middle
     return model
 
 
-def _best_cut(toxic: np.ndarray, evidence: np.ndarray) -> float | None:
-    """The cut with the fewest rows on its wrong side; None if a class is missing or no cut helps."""
-    if not 0 < toxic.sum() < len(toxic):
+def best_cut(scored: DataFrame) -> float | None:
+    """The cut of ``evidence`` with the fewest rows on its wrong side; None if a class is missing or no cut helps.
+
+    Of equally good cuts, the one in the widest gap is taken.
+    """
+    values = scored.groupBy("evidence").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
+    values = stored(values.select("evidence", "toxic", (2 * F.col("toxic") - F.col("n")).alias("more")), "evidence")
+    toxic, more = values.agg(F.sum("toxic"), F.sum("more")).first()
+    if not toxic or toxic == more:
         return None
-    order = np.argsort(evidence)
-    toxic, evidence = toxic[order], evidence[order]
-    # errors of a cut above each row: toxic rows below it and ordinary rows above it
-    wrong = np.cumsum(toxic) + len(toxic) - toxic.sum() - np.cumsum(1 - toxic)
-    gap = np.diff(evidence)
-    wrong = np.where(gap > 0, wrong[:-1], np.inf)
-    best = np.lexsort((-gap, wrong))[0]
-    return float(evidence[best] + gap[best] / 2) if wrong[best] < toxic.sum() else None
+    placed = with_total_before(with_total_before(values, [], ["evidence"], "place"), [], ["evidence"], "before", "more")
+    above = placed.select((F.col("place") - 1).alias("place"), F.col("evidence").alias("next"))
+    # errors of a cut above each value: toxic rows up to it and ordinary rows beyond it
+    wrong = F.col("before") + F.col("more") + F.lit(toxic - more)
+    cuts = placed.join(above, "place").select("evidence", "next", wrong.alias("wrong"))
+    best = cuts.orderBy("wrong", F.col("evidence") - F.col("next"), "evidence").first()
+    return best.evidence + (best.next - best.evidence) / 2 if best and best.wrong < toxic else None
 
 
 def weigh_grams(texts: DataFrame, counts: DataFrame) -> DataFrame:

@@ -226,6 +226,19 @@ def test_long_clean_texts_are_not_toxic_and_one_long_word_does_not_decide(spark)
     assert one_class.select("score", "predicted").distinct().collect() == [(one_class.first().score, 0)]
 
 
+def test_best_cut_against_trying_every_cut(spark):
+    choose = random.Random(6)
+    for n in (2, 40, 300):
+        rows = [(int(choose.random() < 0.3) if i > 1 else i, round(choose.gauss(0, 1), 1)) for i in range(n)]
+        rows = [(toxic, evidence + toxic) for toxic, evidence in rows]
+        values = sorted({e for _, e in rows})
+        wrong = {(a, b): sum(t != (e > a) for t, e in rows) for a, b in itertools.pairwise(values)}
+        a, b = min(wrong, key=lambda cut: (wrong[cut], cut[0] - cut[1], cut[0]))
+        found = toxicity.best_cut(spark.createDataFrame(rows, "toxic int, evidence double"))
+        assert found == (pytest.approx((a + b) / 2) if wrong[a, b] < sum(t for t, _ in rows) else None)
+    assert toxicity.best_cut(spark.createDataFrame([(1, 0.5), (1, 0.7)], "toxic int, evidence double")) is None
+
+
 @pytest.mark.parametrize("common", [1 << 20, 9000])
 def test_every_counted_letter_sequence_is_evidence(spark, monkeypatch, common):
     monkeypatch.setattr(toxicity, "COMMON_GRAMS", common, raising=False)
