@@ -330,6 +330,7 @@ def test_prefix_counts_equal_encoding_each_prefix(spark):
     within = token_counts.chars_within(F.col("prefix_chars"), F.col("prefix_tokens"), 4)
     for row in counted.withColumn("within", within).collect():
         text = texts[row.doc_id] or ""
+        assert row.prefix_chars == list(range(1, len(text) + 1))
         for chars, tokens in zip(row.prefix_chars, row.prefix_tokens, strict=True):
             assert len(library.encode(text[:chars], add_special_tokens=False)) == tokens
         assert row.within == max([c for c, t in zip(row.prefix_chars, row.prefix_tokens, strict=True) if t <= 4], default=0)
@@ -354,10 +355,27 @@ def test_counts_inside_long_words_equal_encoding_each_prefix(spark):
         assert row.within == max([c for c, t in zip(row.prefix_chars, row.prefix_tokens, strict=True) if t <= 30], default=0)
         assert row.within > 0
     huge = token_counts.count_prefix_tokens(docs(spark, ["京" * 200_000, "\n" * 1_000_000]), path).collect()
-    assert [len(r.prefix_chars) for r in huge] == [12_500, 0]
+    assert [len(r.prefix_chars) for r in huge] == [200_000, 1_000_000]
+    counted = token_counts.count_prefix_tokens(docs(spark, ["a b " * 100_000]), path)
+    assert counted.select(token_counts.chars_within(F.col("prefix_chars"), F.col("prefix_tokens"), 150_001)).first()[0] == 300_002
     assert token_counts.count_prefix_tokens(docs(spark, texts).limit(0), path).count() == 0
 
 
+def test_every_prefix_of_mixed_scripts_is_counted(spark):
+    from tokenizers import Tokenizer
+
+    path = tokenizer("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    choose = random.Random(8)
+    # made-up strings of letters that compose, grow or join a mark when normalised, and of special tokens
+    parts = ["Straße", "İ", "Σας", "й", "и\u0306", "か\u3099", "가\u11a8", "東京。", "don't", "'re", "x-1.5", "½", "<|endoftext|>", "|>", " ", "\n"]
+    texts = ["".join(choose.choices(parts, k=choose.randint(1, 12))) for _ in range(300)]
+    for row in token_counts.count_prefix_tokens(docs(spark, texts), path).collect():
+        text = texts[row.doc_id]
+        prefixes = library.encode_batch([text[: n + 1] for n in range(len(text))], add_special_tokens=False)
+        assert list(map(len, prefixes)) == row.prefix_tokens
+
+
 def brute_components(nodes, pairs):
     found = {n: n for n in nodes}
     for _ in nodes:
